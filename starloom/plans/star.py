@@ -189,19 +189,24 @@ def fact_plays_hashed(staged: DataFrame, catalog: DataFrame) -> DataFrame:
         "location", F.col("userAgent").alias("user_agent"))
 
 
-def lookup_candidates(catalog: DataFrame) -> DataFrame:
-    """Songs of the first-wins songs dimension with their artist's name."""
-    songs = dim_songs_first(catalog)
-    artists = dim_artists_first(catalog).select("artist_id", "name")
-    return songs.join(artists, "artist_id", "inner")
+def lookup_candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Songs of a one-row-per-id songs dimension with their artist's name."""
+    return songs.join(artists.select("artist_id", "name"), "artist_id", "inner")
 
 
 def fact_plays_lookup(staged: DataFrame, catalog: DataFrame, first_id: int | Column = 1) -> DataFrame:
-    """Every play once, with the smallest matching song id of the deduplicated
-    dimensions (or nulls), numbered ``first_id``.. in play order."""
+    """Every play once, with the smallest matching song id of the first-wins
+    dimensions built from ``catalog`` (or nulls), numbered from ``first_id``."""
+    return fact_plays_lookup_dims(staged, dim_songs_first(catalog), dim_artists_first(catalog), first_id)
+
+
+def fact_plays_lookup_dims(staged: DataFrame, songs: DataFrame, artists: DataFrame,
+                           first_id: int | Column = 1) -> DataFrame:
+    """Every play once, ids looked up in the given songs and artists
+    dimensions (one row per id each), numbered from ``first_id`` in play order."""
     events = plays(staged).select("ts", "userId", "level", "sessionId", "itemInSession", "location",
                                   "userAgent", "song", "artist", "length")
-    looked = join_lookup_one(events, lookup_candidates(catalog),
+    looked = join_lookup_one(events, lookup_candidates(songs, artists),
                              [("song", "title"), ("artist", "name"), ("length", "duration")],
                              order=["song_id"], take=["song_id", "artist_id"])
     fact = looked.select(
