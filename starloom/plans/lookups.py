@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.merge import pick_per_key
+from starloom.operators.merge import pick_per_key, upsert_rows
+from starloom.operators.relational import key_lookup
+from starloom.session import checkpoint_root
+from starloom.sources.catalog import ensure_namespace
+from starloom.sources.files import FILE_LINE_ORDER, scan_csv_folder
 from starloom.sources.schemas import EVENT_CSV_TEXT_SCHEMA
+from starloom.sources.sinks import write_csv_quoted, write_query_table
 
 EXTRACT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                    "location", "sessionId", "song", "userId"]
@@ -91,3 +96,54 @@ def song_listeners(extract: DataFrame, order: Sequence[str] = LINE_ORDER) -> Dat
                     F.col("lastName").alias("last_name"), *order))
     return pick_per_key(rows, list(SONG_LISTENERS_KEY), list(order), last=True).select(
         "song", "user_id", "first_name", "last_name")
+
+
+# ------------------------------------------------ lookup tables as a job
+
+# Each lookup table: key, partition key (bucketing) and clustering columns.
+QUERY_TABLES = {
+    "play_at_session_item": (play_at_session_item, PLAY_AT_SESSION_ITEM_KEY, ("session_id",), ("item_in_session",)),
+    "session_playlist": (session_playlist, SESSION_PLAYLIST_KEY, ("user_id", "session_id"), ("item_in_session",)),
+    "song_listeners": (song_listeners, SONG_LISTENERS_KEY, ("song",), ("user_id",)),
+}
+
+
+def build_event_query_tables(spark: SparkSession, event_root: str, extract_path: str, namespace: str,
+                             location: str, reset: bool = False, buckets: int | None = None) -> tuple[DataFrame, int]:
+    """Consolidate the CSV exports under ``event_root`` (any depth) into one
+    extract, written as CSV with every field quoted, then load the three
+    lookup tables into ``namespace``.
+
+    Returns the extract and the line count of its CSV form (rows plus one
+    header). Without ``reset`` the keyed tables absorb a rerun unchanged
+    (the newest line per key wins); with it the namespace is recreated.
+    """
+    raw = scan_csv_folder(spark, event_root, EVENT_CSV_TEXT_SCHEMA)
+    extract = typed_extract(raw, FILE_LINE_ORDER).persist()
+    try:
+        write_csv_quoted(extract.select(*EXTRACT_COLUMNS), extract_path)
+        line_count = extract.count() + 1
+        ensure_namespace(spark, namespace, location, reset=reset)
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        for name, (builder, key, partition, clustering) in QUERY_TABLES.items():
+            rows = builder(extract, FILE_LINE_ORDER)
+            table = f"{namespace}.{name}"
+            if spark.catalog.tableExists(table):
+                checkpoint_root(spark)
+                rows = upsert_rows(spark.table(table), rows, list(key), []).checkpoint(eager=True)
+            write_query_table(rows, table, partition, clustering, buckets=n)
+    finally:
+        extract.unpersist()
+    return extract.select(*EXTRACT_COLUMNS), line_count
+
+
+def lookup(spark: SparkSession, namespace: str, name: str, **key_values) -> DataFrame:
+    """Answer a lookup by full or partition key, in clustering order."""
+    _, key, _, clustering = QUERY_TABLES[name]
+    return key_lookup(spark.table(f"{namespace}.{name}"), key_values, list(clustering))
+
+
+def drop_query_tables(spark: SparkSession, namespace: str) -> None:
+    """Drop the three lookup tables."""
+    for name in QUERY_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")

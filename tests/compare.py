@@ -20,14 +20,17 @@ def data_root(scale: str) -> str:
     return str(Path(base) / scale)
 
 
-def duckdb_result(root: str, sql: str) -> pd.DataFrame:
+def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows (exact Python values) of ``sql`` over the tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
         path = Path(root) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -59,23 +62,22 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
+def rows_of(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in row) for row in rows]
     return sorted(out, key=repr)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    return list(pdf.columns), rows_of(pdf)
+    return list(df.columns), rows_of(tuple(r) for r in df.collect())
 
 
 def compare(spark_df, root: str, sql: str) -> str | None:
     """None when equal as multisets (with column names), else a short reason."""
     cols, got = spark_rows(spark_df)
-    exp_df = duckdb_result(root, sql)
-    exp = rows_of(exp_df)
-    if list(exp_df.columns) != cols:
-        return f"columns differ: spark {cols} vs sql {list(exp_df.columns)}"
+    exp_cols, exp_rows = duckdb_result(root, sql)
+    exp = rows_of(exp_rows)
+    if exp_cols != cols:
+        return f"columns differ: spark {cols} vs sql {exp_cols}"
     if got != exp:
         missing = [r for r in exp if r not in set(got)][:3]
         extra = [r for r in got if r not in set(exp)][:3]
