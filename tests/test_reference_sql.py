@@ -1,0 +1,46 @@
+"""Every report with a fixed answer equals its reference SQL run in DuckDB
+over the same tables, on the regular tables and on the odd ones (nulls,
+repeated rows, repeated keys)."""
+
+from __future__ import annotations
+
+import pytest
+
+from starloom import jobs
+from starloom.plans import loads
+from starloom.plans.sql import available, reference_sql
+from tests.compare import compare
+
+# Jobs compared with the SQL of the same name.
+SAME_NAME = [n for n in available() if hasattr(jobs, n)]
+
+# Loads whose returned fact equals another query's SQL.
+LOADS = {
+    "star_upsert_load": "fact_plays_lookup",
+    "star_lake_build": "fact_plays_matched",
+    "star_hourly_refresh": "fact_plays_hashed",
+}
+
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", SAME_NAME)
+def test_job_matches_reference_sql(spark, data_dir, scale, name):
+    root = str(data_dir / scale)
+    problem = compare(getattr(jobs, name)(spark, root), root, reference_sql(name))
+    assert problem is None, problem
+
+
+@pytest.mark.parametrize("name,sql_name", sorted(LOADS.items()))
+def test_load_returns_reference_fact(spark, data_dir, name, sql_name):
+    root = str(data_dir / "sf0.001")
+    problem = compare(getattr(loads, name)(spark, root), root, reference_sql(sql_name))
+    assert problem is None, problem
+
+
+def test_every_sql_file_expands():
+    names = available()
+    for name in names:
+        sql = reference_sql(name)
+        assert not [n for n in names if "{" + n + "}" in sql], name
