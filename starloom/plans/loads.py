@@ -206,7 +206,9 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     fact_t = _t(namespace, "songplays")
     first_id = _next_id(spark, fact_t, 0)
     fact = star.fact_plays_matched(staged, songs, all_events=True)
-    numbered = surrogate_id(fact, ["start_time", "user_id", "session_id", "song_id", "artist_id"],
+    # Fact rows are distinct, so ordering on every column is a total order:
+    # a recomputed task numbers its rows exactly as the first attempt did.
+    numbered = surrogate_id(fact, star.FACT_COLUMNS,
                             F.floor(F.unix_millis(F.col("start_time")) / FACT_ID_BUCKET_MS), first_id,
                             name="songplay_id")
     load_append(spark, numbered.select("songplay_id", *star.FACT_COLUMNS), namespace, WAREHOUSE_TABLES["songplays"])
