@@ -53,6 +53,32 @@ def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return merged.select(*cols)
 
 
+def upsert_columns(target: DataFrame, batch: DataFrame, key: Sequence[str], keep: Sequence[str],
+                   update: Sequence[str]) -> DataFrame:
+    """Upsert where, on a key conflict, only the ``update`` columns take the
+    batch's values and the ``keep`` columns keep the target's (first) values;
+    new keys are inserted. ``batch`` holds one row per key."""
+    t, b = target.alias("t"), batch.alias("b")
+    cond = None
+    for k in key:
+        c = F.col(f"t.{k}") == F.col(f"b.{k}")
+        cond = c if cond is None else cond & c
+    joined = t.join(b, cond, "full_outer")
+    known = F.col(f"t.{key[0]}").isNotNull()
+    in_batch = F.col(f"b.{key[0]}").isNotNull()
+    out = []
+    for c in target.columns:
+        if c in key:
+            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"b.{c}")).alias(c))
+        elif c in update:
+            out.append(F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+        elif c in keep:
+            out.append(F.when(known, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
+        else:
+            raise ValueError(f"column {c} is neither key, kept nor updated")
+    return joined.select(*out)
+
+
 def _type_of(df: DataFrame, o: Column | str) -> str:
     if isinstance(o, str):
         return df.schema[o].dataType.simpleString()

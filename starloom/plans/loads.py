@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.merge import insert_ignore, surrogate_id
+from starloom.operators.merge import insert_ignore, surrogate_id, upsert_columns
 from starloom.operators.quality import (
     TableRules,
     constraint_violations,
@@ -51,7 +51,7 @@ from starloom.sources.catalog import (
     reset_tables,
     table_exists,
 )
-from starloom.sources.files import scan_glob, scan_recursive
+from starloom.sources.files import scan_glob, scan_recursive, scan_templated, stage_json_auto, stage_json_mapped
 from starloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA
 from starloom.sources.sinks import write_jdbc, write_partitioned
 from starloom.sources.tables import LISTEN_LOG, SONG_CATALOG, read_table
@@ -176,16 +176,14 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
 def upsert_users(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Users upsert: a known user keeps first name, last name and gender,
     while the level becomes the batch's; new users are inserted."""
-    t = target.alias("t")
-    b = batch.alias("b")
-    joined = t.join(b, F.col("t.user_id") == F.col("b.user_id"), "full_outer")
-    known = F.col("t.user_id").isNotNull()
-    in_batch = F.col("b.user_id").isNotNull()
-    return joined.select(
-        F.coalesce(F.col("t.user_id"), F.col("b.user_id")).alias("user_id"),
-        *[F.when(known, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
-          for c in ("first_name", "last_name", "gender")],
-        F.when(in_batch, F.col("b.level")).otherwise(F.col("t.level")).alias("level"))
+    return upsert_columns(target, batch, ["user_id"], ["first_name", "last_name", "gender"], ["level"])
+
+
+def load_star_upsert_from_files(spark: SparkSession, song_root: str, log_root: str, namespace: str,
+                                location: str, reset: bool = False) -> DataFrame:
+    """The upsert load over every JSON file under the catalogue and log roots."""
+    return load_star_upsert(spark, read_catalog_files(spark, song_root), read_log_files(spark, log_root),
+                            namespace, location, reset)
 
 
 # ------------------------------------------------------- warehouse load
@@ -219,6 +217,20 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     return spark.table(fact_t)
 
 
+# Column-to-field paths for bulk-loading log JSON into the staging table.
+LOG_JSON_PATHS = {name: f"$.{name}" for name in (f.name for f in LOG_SCHEMA.fields)}
+
+
+def load_star_warehouse_from_files(spark: SparkSession, song_path: str, log_path: str, namespace: str,
+                                   location: str, reset: bool = True,
+                                   log_json_paths: Mapping[str, str] = LOG_JSON_PATHS) -> DataFrame:
+    """The warehouse load bulk-loading JSON: logs through a JSONPath per
+    column, songs by field name; values that do not fit become null."""
+    log = stage_json_mapped(spark, log_path, log_json_paths, LOG_SCHEMA)
+    catalog = stage_json_auto(spark, song_path, SONG_SCHEMA)
+    return load_star_warehouse(spark, catalog, log, namespace, location, reset)
+
+
 # ------------------------------------------------------------ lake build
 
 LAKE_PARTITIONS = {"songs": ("year", "artist_id"), "time": ("year", "month"), "songplays": ("artist_id",),
@@ -323,6 +335,16 @@ def refresh_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, namesp
     return fact
 
 
+def refresh_star_from_files(spark: SparkSession, song_path: str, log_template: str, context: Mapping[str, object],
+                            namespace: str, location: str, truncate: Mapping[str, bool] = DIMENSION_FLAGS,
+                            check: bool = True) -> DataFrame:
+    """A scheduled refresh over JSON files; the log path is filled from the
+    run's context (such as its date), so a run reads only its slice."""
+    catalog = stage_json_auto(spark, song_path, SONG_SCHEMA)
+    log = stage_json_auto(spark, scan_templated(log_template, context), LOG_SCHEMA)
+    return refresh_star(spark, catalog, log, namespace, location, truncate, check)
+
+
 def star_key_checks(spark: SparkSession, namespace: str) -> DataFrame:
     """The five null-key checks of a refresh star, in a fixed order."""
     tables = {name: (spark.table(_t(namespace, name)), key) for name, key in REFRESH_KEYS.items()}

@@ -8,7 +8,7 @@ The reports below all read that master table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.scalar import (
@@ -19,6 +19,7 @@ from starloom.functions.scalar import (
 )
 from starloom.operators.relational import (
     collapse_flags,
+    join_enrich,
     period_sum,
     rows_at_max,
     sample_n,
@@ -26,6 +27,9 @@ from starloom.operators.relational import (
     trim_edge_periods,
     value_counts,
 )
+from starloom.sources.files import scan_csv, scan_json_fields, scan_tsv
+from starloom.sources.schemas import IMAGE_PREDICTIONS_SCHEMA, TWEET_ARCHIVE_SCHEMA, TWEET_ENGAGEMENT_SCHEMA
+from starloom.sources.sinks import write_csv
 
 # The four dog-stage flag columns and the text that marks an unset flag.
 STAGE_COLUMNS = ("doggo", "floofer", "pupper", "puppo")
@@ -105,11 +109,33 @@ def tweet_master(archive: DataFrame, predictions: DataFrame, engagement: DataFra
         clean_label("p3").alias("p3"), "p3_conf", "p3_dog",
         argmax_columns("p1_conf", "p2_conf", "p3_conf").alias("best_prediction"))
     counts = engagement_per_tweet(engagement).drop("media_url")
-    joined = base.join(preds, "tweet_id", "left").join(counts, "tweet_id", "left")
+    joined = join_enrich(base, [preds, counts], "tweet_id")
     staged = collapse_flags(joined, list(STAGE_COLUMNS), "dog_stage", UNSET)
     return staged.select(*MASTER_COLUMNS)
 
 
+def read_tweet_inputs(spark: SparkSession, archive_csv: str, predictions_tsv: str,
+                      engagement_json: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three raw inputs from files: the archive as CSV with quoted free
+    text, predictions as tab-separated text, engagement as JSON lines with
+    five fields picked (the nested entities object kept whole)."""
+    archive = scan_csv(spark, archive_csv, TWEET_ARCHIVE_SCHEMA, multiline=True)
+    predictions = scan_tsv(spark, predictions_tsv, IMAGE_PREDICTIONS_SCHEMA)
+    engagement = scan_json_fields(spark, engagement_json, TWEET_ENGAGEMENT_SCHEMA,
+                                  {n: n for n in ("id", "created_at", "retweet_count", "favorite_count",
+                                                  "entities")})
+    return archive, predictions, engagement
+
+
+def build_tweet_master_files(spark: SparkSession, archive_csv: str, predictions_tsv: str, engagement_json: str,
+                             output_csv: str) -> DataFrame:
+    """Read the three files, build the master table and write it as CSV (a
+    header, doubled quotes, no index column). Returns the master."""
+    master = tweet_master(*read_tweet_inputs(spark, archive_csv, predictions_tsv, engagement_json))
+    write_csv(master, output_csv)
+    return master
+
+
 # ------------------------------------------------------------------ reports
 
 def best_prediction_counts(master: DataFrame) -> DataFrame:
