@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ from starloom.plans.staging import (
     stage_events_whole_units,
     stage_songs_whole_units,
 )
-from starloom.session import scratch_path
+from starloom.session import partition_coalescing, scratch_path
 from starloom.sources.catalog import (
     TableSpec,
     ensure_namespace,
@@ -252,19 +253,37 @@ def lake_tables(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
 def write_star_lake(catalog: DataFrame, log: DataFrame, output_root: str,
                     partitions: Mapping[str, tuple[str, ...]] = LAKE_PARTITIONS) -> dict[str, str]:
     """Overwrite the five lake datasets under ``output_root``; running twice
-    leaves the same data as running once. Returns the dataset paths."""
-    paths = {}
-    for name, df in lake_tables(catalog, log).items():
-        path = f"{output_root.rstrip('/')}/{name}"
-        by = partitions.get(name, ())
-        if by:
-            write_partitioned(df, path, by)
+    leaves the same data as running once. Returns the dataset paths.
+
+    The writes are independent Spark jobs: the partitioned ones run
+    together, then the plain ones, so small datasets do not wait in line.
+    """
+    tables = lake_tables(catalog, log)
+    paths = {name: f"{output_root.rstrip('/')}/{name}" for name in tables}
+    spark = catalog.sparkSession
+    partitioned = [n for n in tables if partitions.get(n)]
+    plain = [n for n in tables if not partitions.get(n)]
+
+    def write(name: str) -> None:
+        if partitions.get(name):
+            write_partitioned(tables[name], paths[name], partitions[name])
         else:
-            df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+            tables[name].write.mode("overwrite").parquet(paths[name])
+
+    with partition_coalescing(spark, False):
+        _run_together(write, partitioned)
+    _run_together(write, plain)
     return paths
 
 
+def _run_together(fn, names: list[str]) -> None:
+    if not names:
+        return
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for future in [pool.submit(fn, n) for n in names]:
+            future.result()
+
+
 def build_star_lake_from_files(spark: SparkSession, input_root: str, output_root: str,
                                song_glob: str = "song_data/*/*/*/*.json",
                                log_glob: str = "log_data/*/*/*/*.json") -> dict[str, str]:

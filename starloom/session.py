@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def partition_coalescing(spark: SparkSession, enabled: bool) -> Iterator[None]:
+    """Switch adaptive coalescing of small shuffle partitions on or off for
+    the jobs run inside the block, restoring the previous setting after."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "true" if enabled else "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
