@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.quality import conflicting_ids
 from starloom.operators.relational import profile_columns, union_all
 from starloom.plans import activity, lookups, star, tweets
 from starloom.plans.staging import stage_events as _stage_events
@@ -172,7 +173,6 @@ def plays_by_gender_level(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    from starloom.operators.quality import conflicting_ids
     catalog = _catalog(spark, root)
     songs = conflicting_ids(catalog, "song_id", ["title", "artist_id", "year", "duration"], "song")
     artists = conflicting_ids(catalog, "artist_id",
@@ -264,3 +264,15 @@ def top_breeds(spark: SparkSession, root: str) -> DataFrame:
 
 def top_p2_confidence(spark: SparkSession, root: str) -> DataFrame:
     return tweets.top_p2_confidence(_master(spark, root))
+
+
+def weekly_level_switches(spark: SparkSession, root: str) -> DataFrame:
+    return activity.weekly_level_switches(_log(spark, root))
+
+
+def artist_catalog_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return activity.artist_catalog_sizes(_catalog(spark, root))
+
+
+def paid_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return activity.paid_share_by_hour(_log(spark, root))

@@ -197,3 +197,31 @@ def plays_by_gender_level(fact: DataFrame, staged: DataFrame) -> DataFrame:
     joined = fact.join(users, fact["user_id"] == users["u_id"], "left")
     return joined.groupBy("gender", "level").agg(F.count(F.lit(1)).alias("plays"))
 
+
+
+def weekly_level_switches(log: DataFrame) -> DataFrame:
+    """Upgrades (free to paid) and downgrades (paid to free) per ISO week,
+    the week named by its Monday; other level changes are not counted."""
+    changes = user_level_changes(log)
+    return (changes.groupBy(F.to_date(F.date_trunc("week", "changed_at")).alias("week_start"))
+            .agg(F.count_if((F.col("from_level") == "free") & (F.col("to_level") == "paid")).alias("upgrades"),
+                 F.count_if((F.col("from_level") == "paid") & (F.col("to_level") == "free")).alias("downgrades")))
+
+
+def artist_catalog_sizes(catalog: DataFrame) -> DataFrame:
+    """Per artist id: catalogue records, distinct songs, and the first and
+    last known release year (year 0 means unknown and is left out)."""
+    known_year = F.when(F.col("year") != 0, F.col("year"))
+    return (catalog.filter(F.col("artist_id").isNotNull())
+            .groupBy("artist_id")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("song_id").alias("songs"),
+                 F.min(known_year).alias("first_year"), F.max(known_year).alias("last_year")))
+
+
+def paid_share_by_hour(log: DataFrame) -> DataFrame:
+    """Distinct play events per UTC hour of day, how many were at the paid
+    level, and that share."""
+    plays_ = distinct_plays(log.filter(F.col("ts").isNotNull()))
+    counts = (plays_.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"))
+              .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays")))
+    return counts.withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
