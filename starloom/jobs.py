@@ -155,11 +155,11 @@ def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
     catalog = _catalog(spark, root)
-    return activity.artist_play_counts(star.fact_plays_lookup(_staged(spark, root), catalog), catalog)
+    return activity.artist_play_counts(star.fact_plays_lookup(_staged(spark, root), catalog, None), catalog)
 
 
 def play_match_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return activity.play_match_coverage(fact_plays_lookup(spark, root))
+    return activity.play_match_coverage(star.fact_plays_lookup(_staged(spark, root), _catalog(spark, root), None))
 
 
 def top_songs_by_level(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_root
+
 
 def _ordered_struct(order: Sequence[Column | str], cols: Sequence[str]) -> Column:
     fields = [(F.col(o) if isinstance(o, str) else o).alias(f"__o{i}") for i, o in enumerate(order)]
@@ -111,30 +113,44 @@ def first_and_last(df: DataFrame, key: Sequence[str], order: Sequence[str], firs
                       F.col("__first_order").alias("first_order"), F.col("__last_order").alias("last_order"))
 
 
-def surrogate_id(df: DataFrame, order: Sequence[str], bucket: Column, start: int | Column = 1,
-                 name: str = "id") -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... in ``order`` without a global
-    single-task window.
+# monotonically_increasing_id packs the partition index above this many bits
+# and the row's position inside its partition below them.
+_POSITION_BITS = 33
+
+
+def surrogate_id(df: DataFrame, order: Sequence[str], start: int | Column = 1, name: str = "id",
+                 partitions: int | None = None) -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... in ``order``, in parallel.
+
+    Rows are range-partitioned on the whole order (boundaries come from a
+    sample, so even a very frequent leading value is split across tasks) and
+    sorted inside each partition; a row's number is its position in its
+    partition plus the row counts of all earlier partitions. That count table
+    has one row per partition, so broadcasting it is always safe. Rows tied
+    on the whole order take consecutive numbers in any order.
 
-    ``bucket`` must be a non-decreasing function of the order (such as the
-    minute of an epoch time). Rows are numbered inside each bucket, in
-    parallel, and each bucket is offset by the row counts of the buckets before
-    it. Only the per-bucket counts (one row per bucket) pass through a single
-    window. Rows tied on the whole order take consecutive numbers in any order.
+    The partitioned rows are checkpointed (to the session's checkpoint
+    folder) before they are counted and numbered: the range boundaries come
+    from a sample, so the counts and the numbers must read one materialised
+    partitioning, also when a lost executor forces a recomputation.
     """
-    with_bucket = df.withColumn("__bucket", bucket)
-    counts = with_bucket.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.asc_nulls_first(o) for o in order]
+    placed = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = (placed.withColumn("__mid", F.monotonically_increasing_id())
+              .withColumn("__part", F.shiftright("__mid", _POSITION_BITS))
+              .withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _POSITION_BITS)))
+    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        "__bucket",
-        (F.sum("__n").over(Window.orderBy(F.asc_nulls_first("__bucket"))
-                           .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__n"))
-        .alias("__offset"))
-    w = Window.partitionBy("__bucket").orderBy(*[F.asc_nulls_first(o) for o in order])
-    numbered = with_bucket.withColumn("__rn", F.row_number().over(w))
+        "__part",
+        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("__n")).alias("__offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = (numbered.join(offsets, numbered["__bucket"].eqNullSafe(offsets["__bucket"]), "inner")
-           .withColumn(name, (F.col("__offset") + F.col("__rn") - 1 + start_col).cast("bigint")))
-    return out.drop("__bucket", "__rn", "__offset", "__n")
+    out = (ranged.join(F.broadcast(offsets), "__part", "inner")
+           .withColumn(name, (F.col("__offset") + F.col("__pos") + start_col).cast("bigint")))
+    return out.drop("__mid", "__part", "__pos", "__offset")
 
 
 def value_changes(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column) -> DataFrame:

@@ -106,10 +106,6 @@ REFRESH_TABLES = {
     "time": TableSpec("time", TIME_DDL, key="start_time"),
 }
 
-# Fact rows are numbered within minutes of their start time, in parallel.
-FACT_ID_BUCKET_MS = 60_000
-
-
 def _t(namespace: str, name: str) -> str:
     return f"{namespace}.{name}"
 
@@ -207,9 +203,7 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     fact = star.fact_plays_matched(staged, songs, all_events=True)
     # Fact rows are distinct, so ordering on every column is a total order:
     # a recomputed task numbers its rows exactly as the first attempt did.
-    numbered = surrogate_id(fact, star.FACT_COLUMNS,
-                            F.floor(F.unix_millis(F.col("start_time")) / FACT_ID_BUCKET_MS), first_id,
-                            name="songplay_id")
+    numbered = surrogate_id(fact, star.FACT_COLUMNS, first_id, name="songplay_id")
     load_append(spark, numbered.select("songplay_id", *star.FACT_COLUMNS), namespace, WAREHOUSE_TABLES["songplays"])
     load_append(spark, star.dim_songs_distinct(songs), namespace, WAREHOUSE_TABLES["songs"])
     load_append(spark, star.dim_artists_distinct(songs), namespace, WAREHOUSE_TABLES["artists"])

@@ -37,11 +37,6 @@ USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
-# Bucket width for numbering the fact: rows are numbered within each minute of
-# ts in parallel, then offset by the counts of earlier minutes.
-FACT_ID_BUCKET_MS = 60_000
-
-
 def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
@@ -194,16 +189,18 @@ def lookup_candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return songs.join(artists.select("artist_id", "name"), "artist_id", "inner")
 
 
-def fact_plays_lookup(staged: DataFrame, catalog: DataFrame, first_id: int | Column = 1) -> DataFrame:
+def fact_plays_lookup(staged: DataFrame, catalog: DataFrame, first_id: int | Column | None = 1) -> DataFrame:
     """Every play once, with the smallest matching song id of the first-wins
-    dimensions built from ``catalog`` (or nulls), numbered from ``first_id``."""
+    dimensions built from ``catalog`` (or nulls), numbered from ``first_id``
+    (unnumbered, without the songplay_id column, when ``first_id`` is None)."""
     return fact_plays_lookup_dims(staged, dim_songs_first(catalog), dim_artists_first(catalog), first_id)
 
 
 def fact_plays_lookup_dims(staged: DataFrame, songs: DataFrame, artists: DataFrame,
-                           first_id: int | Column = 1) -> DataFrame:
+                           first_id: int | Column | None = 1) -> DataFrame:
     """Every play once, ids looked up in the given songs and artists
-    dimensions (one row per id each), numbered from ``first_id`` in play order."""
+    dimensions (one row per id each), numbered from ``first_id`` in play
+    order (ts, session, item, user, then the other columns)."""
     events = plays(staged).select("ts", "userId", "level", "sessionId", "itemInSession", "location",
                                   "userAgent", "song", "artist", "length")
     looked = join_lookup_one(events, lookup_candidates(songs, artists),
@@ -213,8 +210,9 @@ def fact_plays_lookup_dims(staged: DataFrame, songs: DataFrame, artists: DataFra
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         F.col("itemInSession").alias("__item"))
+    if first_id is None:
+        return fact.select(*FACT_COLUMNS)
     order = ["start_time", "session_id", "__item", "user_id", "level", "song_id", "artist_id", "location",
              "user_agent"]
-    numbered = surrogate_id(fact, order, F.floor(F.col("start_time") / FACT_ID_BUCKET_MS), first_id,
-                            name="songplay_id")
+    numbered = surrogate_id(fact, order, first_id, name="songplay_id")
     return numbered.select("songplay_id", *FACT_COLUMNS)

@@ -44,11 +44,20 @@ def test_pick_per_key_with_a_hot_key_matches_brute_force(spark):
     assert got == want
 
 
+def test_surrogate_id_splits_a_hot_leading_value_and_numbers_without_gaps(spark):
+    rows = [(5, i) for i in range(300)] + [(i, i) for i in range(100)]
+    df = spark.createDataFrame(rows, "t long, i long").repartition(4)
+    out = surrogate_id(df, ["t", "i"], 1, name="id", partitions=8)
+    got = sorted((r.id, r.t, r.i) for r in out.collect())
+    assert [g[0] for g in got] == list(range(1, 401))
+    assert [g[1:] for g in got] == sorted(rows)
+
+
 def test_surrogate_id_numbers_in_order_without_gaps(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 10_000), i) for i in range(500)]
     df = spark.createDataFrame(rows, "t long, i long")
-    out = surrogate_id(df, ["t", "i"], F.floor(F.col("t") / 1000), 10, name="id").collect()
+    out = surrogate_id(df, ["t", "i"], 10, name="id").collect()
     by_id = sorted((r.id, r.t, r.i) for r in out)
     assert [x[0] for x in by_id] == list(range(10, 510))
     assert [x[1:] for x in by_id] == sorted((t, i) for t, i in rows)
