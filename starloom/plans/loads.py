@@ -147,21 +147,25 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
     songs_t, artists_t = _t(namespace, "songs"), _t(namespace, "artists")
 
     # The whole catalogue first: new ids are inserted, existing ones kept.
-    merged_songs = insert_ignore(spark.table(songs_t), star.dim_songs_first(catalog), ["song_id"], ["song_id"])
-    load_replace(spark, merged_songs, namespace, UPSERT_TABLES["songs"], reads_target=True)
-    merged_artists = insert_ignore(spark.table(artists_t), star.dim_artists_first(catalog), ["artist_id"],
-                                   ["artist_id"])
-    load_replace(spark, merged_artists, namespace, UPSERT_TABLES["artists"], reads_target=True)
+    catalog_merges = {
+        "songs": insert_ignore(spark.table(songs_t), star.dim_songs_first(catalog), ["song_id"], ["song_id"]),
+        "artists": insert_ignore(spark.table(artists_t), star.dim_artists_first(catalog), ["artist_id"],
+                                 ["artist_id"]),
+    }
+    _run_together(lambda n: load_replace(spark, catalog_merges[n], namespace, UPSERT_TABLES[n], reads_target=True),
+                  list(catalog_merges))
 
     staged = stage_events(log)
     # Users: existing names and gender stay; level takes the batch's latest.
     batch_users = star.users_first_last(plays(staged)).select(*star.USER_COLUMNS)
-    merged_users = upsert_users(spark.table(_t(namespace, "users")), batch_users)
-    load_replace(spark, merged_users, namespace, UPSERT_TABLES["users"], reads_target=True)
     # Time: only new start times.
     new_time = star.dim_time_plays(staged, "monday0")
-    merged_time = insert_ignore(spark.table(_t(namespace, "time")), new_time, ["start_time"], ["start_time"])
-    load_replace(spark, merged_time, namespace, UPSERT_TABLES["time"], reads_target=True)
+    log_merges = {
+        "users": upsert_users(spark.table(_t(namespace, "users")), batch_users),
+        "time": insert_ignore(spark.table(_t(namespace, "time")), new_time, ["start_time"], ["start_time"]),
+    }
+    _run_together(lambda n: load_replace(spark, log_merges[n], namespace, UPSERT_TABLES[n], reads_target=True),
+                  list(log_merges))
     # Fact: every play, looked up in the merged dimensions, ids continuing.
     fact_t = _t(namespace, "songplays")
     first_id = _next_id(spark, fact_t, 1)
@@ -192,9 +196,11 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     if reset:
         ensure_namespace(spark, namespace, location, reset=True)
     _prepare(spark, namespace, location, WAREHOUSE_TABLES, False)
-    load_replace(spark, stage_events(log), namespace, WAREHOUSE_TABLES["staging_events"])
-    load_replace(spark, catalog.select(*[f.name for f in WAREHOUSE_TABLES["staging_songs"].schema().fields]),
-                 namespace, WAREHOUSE_TABLES["staging_songs"])
+    staging = {
+        "staging_events": stage_events(log),
+        "staging_songs": catalog.select(*[f.name for f in WAREHOUSE_TABLES["staging_songs"].schema().fields]),
+    }
+    _run_together(lambda n: load_replace(spark, staging[n], namespace, WAREHOUSE_TABLES[n]), list(staging))
     staged = spark.table(_t(namespace, "staging_events"))
     songs = spark.table(_t(namespace, "staging_songs"))
 
@@ -204,11 +210,14 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     # Fact rows are distinct, so ordering on every column is a total order:
     # a recomputed task numbers its rows exactly as the first attempt did.
     numbered = surrogate_id(fact, star.FACT_COLUMNS, first_id, name="songplay_id")
-    load_append(spark, numbered.select("songplay_id", *star.FACT_COLUMNS), namespace, WAREHOUSE_TABLES["songplays"])
-    load_append(spark, star.dim_songs_distinct(songs), namespace, WAREHOUSE_TABLES["songs"])
-    load_append(spark, star.dim_artists_distinct(songs), namespace, WAREHOUSE_TABLES["artists"])
-    load_append(spark, star.dim_users_distinct(staged), namespace, WAREHOUSE_TABLES["users"])
-    load_append(spark, star.dim_time_events(staged, "sunday0"), namespace, WAREHOUSE_TABLES["time"])
+    appends = {
+        "songplays": numbered.select("songplay_id", *star.FACT_COLUMNS),
+        "songs": star.dim_songs_distinct(songs),
+        "artists": star.dim_artists_distinct(songs),
+        "users": star.dim_users_distinct(staged),
+        "time": star.dim_time_events(staged, "sunday0"),
+    }
+    _run_together(lambda n: load_append(spark, appends[n], namespace, WAREHOUSE_TABLES[n]), list(appends))
     return spark.table(fact_t)
 
 
@@ -325,10 +334,12 @@ def refresh_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, namesp
     checks and fail on any null. A retry reruns the whole refresh and
     gives the same tables."""
     _prepare(spark, namespace, location, REFRESH_TABLES, False)
-    load_replace(spark, stage_events_whole_units(stage_events(log)), namespace, REFRESH_TABLES["staging_events"])
-    load_replace(spark, stage_songs_whole_units(
-        catalog.select(*[f.name for f in REFRESH_TABLES["staging_songs"].schema().fields])),
-        namespace, REFRESH_TABLES["staging_songs"])
+    staging = {
+        "staging_events": stage_events_whole_units(stage_events(log)),
+        "staging_songs": stage_songs_whole_units(
+            catalog.select(*[f.name for f in REFRESH_TABLES["staging_songs"].schema().fields])),
+    }
+    _run_together(lambda n: load_replace(spark, staging[n], namespace, REFRESH_TABLES[n]), list(staging))
     staged = spark.table(_t(namespace, "staging_events"))
     songs = spark.table(_t(namespace, "staging_songs"))
     whole = staged.withColumn("length", F.col("length").cast("double"))
@@ -341,8 +352,12 @@ def refresh_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, namesp
         "artists": star.dim_artists_distinct(songs),
         "time": star.dim_time_from_fact(fact, "sunday0"),
     }
-    for name, df in dims.items():
-        load_dimension(spark, df, namespace, REFRESH_TABLES[name], truncate=truncate.get(name, True))
+    flags = {name: truncate.get(name, True) for name in dims}
+    for name, flag in flags.items():
+        if not isinstance(flag, bool):
+            raise TypeError(f"truncate flag of {name} must be a bool, got {type(flag).__name__}")
+    _run_together(lambda n: load_dimension(spark, dims[n], namespace, REFRESH_TABLES[n], truncate=flags[n]),
+                  list(dims))
     if check:
         enforce(star_key_checks(spark, namespace))
     return fact
