@@ -68,6 +68,16 @@ def test_warehouse_appends_on_a_second_run_and_buckets_fact_with_users(spark, sm
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_warehouse_tables_are_stored_sorted_on_their_sort_keys(spark, small, workdir):
+    catalog, log = small
+    ns = _ns("warehouse_sorted")
+    loads.load_star_warehouse(spark, catalog, log, ns, workdir, reset=True)
+    files = (spark.table(f"{ns}.songs").select(F.input_file_name().alias("f"), "artist_id")
+             .groupBy("f").agg(F.min("artist_id").alias("lo"), F.max("artist_id").alias("hi")).collect())
+    ranges = sorted((r.lo, r.hi) for r in files)
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_lake_build_twice_leaves_the_same_data(spark, small, workdir):
     catalog, log = small
     loads.write_star_lake(catalog, log, workdir)
