@@ -42,7 +42,7 @@ from starloom.plans.staging import (
     stage_events_whole_units,
     stage_songs_whole_units,
 )
-from starloom.session import partition_coalescing, scratch_path
+from starloom.session import partition_coalescing, scratch_path, use_job_settings
 from starloom.sources.catalog import (
     TableSpec,
     ensure_namespace,
@@ -143,6 +143,7 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
     """Merge the catalogue, then the log, into the upsert star; returns the
     songplays table. Rerunning over new files appends their facts; replaying
     a file repeats its fact rows but leaves the dimensions unchanged."""
+    use_job_settings(spark)
     _prepare(spark, namespace, location, UPSERT_TABLES, reset)
     songs_t, artists_t = _t(namespace, "songs"), _t(namespace, "artists")
 
@@ -193,6 +194,7 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
                         reset: bool = True) -> DataFrame:
     """Stage both sources, then append the five warehouse tables; returns
     the songplays table. Without ``reset`` a second run appends again."""
+    use_job_settings(spark)
     if reset:
         ensure_namespace(spark, namespace, location, reset=True)
     _prepare(spark, namespace, location, WAREHOUSE_TABLES, False)
@@ -261,6 +263,7 @@ def write_star_lake(catalog: DataFrame, log: DataFrame, output_root: str,
     The writes are independent Spark jobs: the partitioned ones run
     together, then the plain ones, so small datasets do not wait in line.
     """
+    use_job_settings(catalog.sparkSession)
     tables = lake_tables(catalog, log)
     paths = {name: f"{output_root.rstrip('/')}/{name}" for name in tables}
     spark = catalog.sparkSession
@@ -333,6 +336,7 @@ def refresh_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, namesp
     fact, replace or append each dimension by its flag, then run the null-key
     checks and fail on any null. A retry reruns the whole refresh and
     gives the same tables."""
+    use_job_settings(spark)
     _prepare(spark, namespace, location, REFRESH_TABLES, False)
     staging = {
         "staging_events": stage_events_whole_units(stage_events(log)),
