@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.merge import insert_ignore, surrogate_id, upsert_columns
+from starloom.operators.merge import insert_ignore, surrogate_id
 from starloom.operators.quality import (
     TableRules,
     constraint_violations,
@@ -73,9 +73,14 @@ STAGED_SONGS_DDL = ("song_id STRING, num_songs INT, artist_id STRING, artist_lat
                     "artist_longitude DOUBLE, artist_location STRING, artist_name STRING, title STRING, "
                     "duration DOUBLE, year INT")
 
+# The upsert star keeps, beside users, each user's last play order, so a
+# replayed or late file never rolls a level back.
+USER_STATE_DDL = USERS_DDL + ", last_order STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: INT>"
+
 UPSERT_TABLES = {
     "songplays": TableSpec("songplays", "songplay_id BIGINT, start_time BIGINT, " + FACT_DDL_TAIL, key="songplay_id"),
     "users": TableSpec("users", USERS_DDL, key="user_id"),
+    "user_state": TableSpec("user_state", USER_STATE_DDL, key="user_id"),
     "songs": TableSpec("songs", SONGS_DDL, key="song_id"),
     "artists": TableSpec("artists", ARTISTS_DDL, key="artist_id"),
     "time": TableSpec("time", TIME_DDL, key="start_time"),
@@ -157,16 +162,18 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
                   list(catalog_merges))
 
     staged = stage_events(log)
-    # Users: existing names and gender stay; level takes the batch's latest.
-    batch_users = star.users_first_last(plays(staged)).select(*star.USER_COLUMNS)
+    # Users: existing names and gender stay; level follows the latest play.
+    batch_users = star.users_first_last(plays(staged)).drop("first_order")
     # Time: only new start times.
     new_time = star.dim_time_plays(staged, "monday0")
     log_merges = {
-        "users": upsert_users(spark.table(_t(namespace, "users")), batch_users),
+        "user_state": upsert_users(spark.table(_t(namespace, "user_state")), batch_users),
         "time": insert_ignore(spark.table(_t(namespace, "time")), new_time, ["start_time"], ["start_time"]),
     }
     _run_together(lambda n: load_replace(spark, log_merges[n], namespace, UPSERT_TABLES[n], reads_target=True),
                   list(log_merges))
+    load_replace(spark, spark.table(_t(namespace, "user_state")).select(*star.USER_COLUMNS), namespace,
+                 UPSERT_TABLES["users"])
     # Fact: every play, looked up in the merged dimensions, ids continuing.
     fact_t = _t(namespace, "songplays")
     first_id = _next_id(spark, fact_t, 1)
@@ -175,10 +182,21 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
     return spark.table(fact_t)
 
 
-def upsert_users(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Users upsert: a known user keeps first name, last name and gender,
-    while the level becomes the batch's; new users are inserted."""
-    return upsert_columns(target, batch, ["user_id"], ["first_name", "last_name", "gender"], ["level"])
+def upsert_users(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Users upsert over (user_id, names, gender, level, last_order): a known
+    user keeps first name, last name and gender (first write wins); the
+    level and last order come from whichever side played last, so replaying
+    an older file changes nothing. New users are inserted."""
+    t, b = state.alias("t"), batch.alias("b")
+    joined = t.join(b, F.col("t.user_id") == F.col("b.user_id"), "full_outer")
+    known = F.col("t.user_id").isNotNull()
+    newer = F.col("b.user_id").isNotNull() & (~known | (F.col("b.last_order") > F.col("t.last_order")))
+    return joined.select(
+        F.coalesce(F.col("t.user_id"), F.col("b.user_id")).alias("user_id"),
+        *[F.when(known, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
+          for c in ("first_name", "last_name", "gender")],
+        F.when(newer, F.col("b.level")).otherwise(F.col("t.level")).alias("level"),
+        F.when(newer, F.col("b.last_order")).otherwise(F.col("t.last_order")).alias("last_order"))
 
 
 def load_star_upsert_from_files(spark: SparkSession, song_root: str, log_root: str, namespace: str,

@@ -48,6 +48,11 @@ def test_upsert_users_keep_names_and_take_the_new_level(spark, workdir):
     loads.load_star_upsert(spark, catalog, log_rows(spark, play(day + 9, "4", "T", "Art", 1.0, firstName="Al",
                                                                  lastName="Two", level="paid")), ns, workdir)
     assert [tuple(r) for r in spark.table(f"{ns}.users").collect()] == [(4, "Al", "One", None, "paid")]
+    # Replaying the older file changes no dimension.
+    loads.load_star_upsert(spark, catalog, log_rows(spark, play(day, "4", "T", "Art", 1.0, firstName="Al",
+                                                                 lastName="One", level="free")), ns, workdir)
+    assert [tuple(r) for r in spark.table(f"{ns}.users").collect()] == [(4, "Al", "One", None, "paid")]
+    assert spark.table(f"{ns}.songplays").count() == 3
 
 
 def test_warehouse_appends_on_a_second_run_and_buckets_fact_with_users(spark, small, workdir):
