@@ -419,6 +419,9 @@ def star_violations(spark: SparkSession, namespace: str) -> DataFrame:
 
 # ------------------------------------------------------------- JDBC export
 
+# Rows per insert batch; each task sends its rows over its own connection.
+JDBC_WRITE_OPTIONS = {"batchsize": "10000"}
+
 def export_star_jdbc(spark: SparkSession, tables: Mapping[str, DataFrame], url: str, mode: str = "overwrite",
                      properties: Mapping[str, str] | None = None) -> DataFrame:
     """Load each table into a relational database over JDBC (append or
@@ -502,5 +505,5 @@ def jdbc_star_export(spark: SparkSession, root: str, url: str | None = None) ->
     the URL of a real database."""
     catalog, log = _inputs(spark, root)
     target = url or f"jdbc:derby:memory:star_{uuid.uuid4().hex[:10]};create=true"
-    return export_star_jdbc(spark, lake_tables(catalog, log), target, "overwrite")
+    return export_star_jdbc(spark, lake_tables(catalog, log), target, "overwrite", JDBC_WRITE_OPTIONS)
 
