@@ -64,3 +64,16 @@ def test_staging_stream_writes_each_event_once(spark, workdir):
     got = run_staging_stream(spark, f"{workdir}/in", f"{workdir}/events", f"{workdir}/ckpt", 1)
     assert got.count() == len(rows)
     assert got.select("event_date").distinct().count() >= 1
+
+
+def test_user_merge_breaks_ties_like_the_batch_rule(spark):
+    from starloom.streaming.jobs import merge_user_state
+    # The same last event delivered twice with different levels, in two batches.
+    a = [play(DAY, "9", "T", "Art", 1.0, level="paid", firstName=None)]
+    b = [play(DAY, "9", "T", "Art", 1.0, level="free", firstName="Zoe")]
+    batch_rule = star.dim_users_current(stage_events(log_rows(spark, *(a + b)))).collect()
+    for first, second in ((a, b), (b, a)):
+        state = merge_user_state(None, star.users_first_last(star.plays(stage_events(log_rows(spark, *first)))))
+        state = merge_user_state(state, star.users_first_last(star.plays(stage_events(log_rows(spark, *second)))))
+        assert [tuple(r) for r in state.select(*star.USER_COLUMNS).collect()] == [tuple(r) for r in batch_rule]
+    assert batch_rule[0].level == "free" and batch_rule[0].first_name == "Zoe"
