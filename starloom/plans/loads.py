@@ -190,12 +190,17 @@ def upsert_users(state: DataFrame, batch: DataFrame) -> DataFrame:
     t, b = state.alias("t"), batch.alias("b")
     joined = t.join(b, F.col("t.user_id") == F.col("b.user_id"), "full_outer")
     known = F.col("t.user_id").isNotNull()
-    newer = F.col("b.user_id").isNotNull() & (~known | (F.col("b.last_order") > F.col("t.last_order")))
+    in_batch = F.col("b.user_id").isNotNull()
+    newer = in_batch & (~known | (F.col("b.last_order") > F.col("t.last_order")))
+    same = in_batch & known & (F.col("b.last_order") == F.col("t.last_order"))
     return joined.select(
         F.coalesce(F.col("t.user_id"), F.col("b.user_id")).alias("user_id"),
         *[F.when(known, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
           for c in ("first_name", "last_name", "gender")],
-        F.when(newer, F.col("b.level")).otherwise(F.col("t.level")).alias("level"),
+        # The same last event seen again: its smallest non-null level, as
+        # within one batch.
+        F.when(newer, F.col("b.level")).when(same, F.least("t.level", "b.level"))
+        .otherwise(F.col("t.level")).alias("level"),
         F.when(newer, F.col("b.last_order")).otherwise(F.col("t.last_order")).alias("last_order"))
 
 
