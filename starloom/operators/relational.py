@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.scalar import month_bucket
+from starloom.functions.scalar import month_bucket, truncated_whole
 
 Pairs = Sequence[tuple[str, str]]
 
@@ -159,7 +159,6 @@ def join_whole_units(left: DataFrame, right: DataFrame, pairs: Pairs, coarse: Se
                      how: str = "left") -> DataFrame:
     """Equi-join where the ``coarse`` pairs compare only the whole part of
     each number (truncated toward zero)."""
-    from starloom.functions.scalar import truncated_whole
     cond = _pair_condition(left, right, pairs)
     for lc, rc in coarse:
         cond = cond & (truncated_whole(left[lc]) == truncated_whole(right[rc]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.merge import (
     insert_ignore,
+    upsert_columns,
     pick_per_key,
     surrogate_id,
     upsert_rows,
@@ -86,3 +87,10 @@ def test_value_changes_across_bucket_edges_match_a_sequential_scan(spark):
             if a != b:
                 want.append((user, t1, a, b))
     assert got == sorted(want)
+
+
+def test_upsert_columns_keeps_first_values_and_updates_the_rest(spark):
+    target = spark.createDataFrame([(1, "Ann", "free"), (2, "Bo", "paid")], "k long, name string, level string")
+    batch = spark.createDataFrame([(1, "Anne", "paid"), (3, "Cy", "free")], "k long, name string, level string")
+    out = sorted(map(tuple, upsert_columns(target, batch, ["k"], ["name"], ["level"]).collect()))
+    assert out == [(1, "Ann", "paid"), (2, "Bo", "paid"), (3, "Cy", "free")]
