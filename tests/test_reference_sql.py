@@ -19,6 +19,9 @@ LOADS = {
     "star_upsert_load": "fact_plays_lookup",
     "star_lake_build": "fact_plays_matched",
     "star_hourly_refresh": "fact_plays_hashed",
+    "star_row_counts": "star_row_counts",
+    "star_null_key_checks": "star_null_key_checks",
+    "star_constraint_violations": "star_constraint_violations",
 }
 
 SCALES = ["sf0.01", "odd"]
@@ -32,9 +35,10 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     assert problem is None, problem
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql_name", sorted(LOADS.items()))
-def test_load_returns_reference_fact(spark, data_dir, name, sql_name):
-    root = str(data_dir / "sf0.001")
+def test_load_matches_reference_sql(spark, data_dir, name, sql_name, scale):
+    root = str(data_dir / scale)
     problem = compare(getattr(loads, name)(spark, root), root, reference_sql(sql_name))
     assert problem is None, problem
 
