@@ -22,6 +22,7 @@ LOADS = {
     "star_row_counts": "star_row_counts",
     "star_null_key_checks": "star_null_key_checks",
     "star_constraint_violations": "star_constraint_violations",
+    "jdbc_star_export": "star_row_counts",
 }
 
 SCALES = ["sf0.01", "odd"]
