@@ -48,17 +48,23 @@ def build_session(master: str | None = None, app_name: str = "starloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder created and set.
+    The folder comes from the context's checkpoint directory or the
+    ``spark.checkpoint.dir`` setting. Only when neither is set (a local run
+    or a test) is a fresh local folder created and set.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
             current = tempfile.mkdtemp(prefix="starloom-ckpt-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+            spark.conf.set("spark.checkpoint.dir", current)
+        if sc is not None:
+            sc.setCheckpointDir(current)
+            current = sc.getCheckpointDir() or current
     return current
 
 
