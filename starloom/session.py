@@ -61,8 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
             current = tempfile.mkdtemp(prefix="starloom-ckpt-")
-            spark.conf.set("spark.checkpoint.dir", current)
-        if sc is not None:
+        if sc is None:
+            try:
+                spark.conf.set("spark.checkpoint.dir", current)
+            except Exception:
+                pass
+        else:
             sc.setCheckpointDir(current)
             current = sc.getCheckpointDir() or current
     return current
