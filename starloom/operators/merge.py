@@ -137,8 +137,13 @@ def surrogate_id(df: DataFrame, order: Sequence[str], start: int | Column = 1, n
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.asc_nulls_first(o) for o in order]
-    placed = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # A random last key lets range boundaries fall inside a large group of
+    # rows tied on the whole order (copies, which may number in the
+    # billions); tied rows are interchangeable, so their numbers may come in
+    # any order.
+    keys = [F.asc_nulls_first(o) for o in order] + [F.col("__tie")]
+    placed = (df.withColumn("__tie", F.rand(17)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .drop("__tie").checkpoint(eager=True))
     ranged = (placed.withColumn("__mid", F.monotonically_increasing_id())
               .withColumn("__part", F.shiftright("__mid", _POSITION_BITS))
               .withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _POSITION_BITS)))

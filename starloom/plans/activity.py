@@ -62,13 +62,10 @@ def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS)
     the comparison with the previous event runs inside hourly buckets so a
     listener with a large share of all events is spread over many tasks.
     """
-    keyed = (identified(log).filter(F.col("level").isNotNull())
-             .withColumn("user_id", text_to_bigint("userId"))
-             .withColumn("__hour", F.floor(F.col("ts") / bucket_ms)))
-    events = (distinct_events(keyed, cluster_by=["user_id", "__hour"])
-              .select("user_id", "ts", "sessionId", "itemInSession", "level", "__hour"))
+    events = (distinct_events(identified(log).filter(F.col("level").isNotNull()))
+              .select(text_to_bigint("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "level"))
     changes = value_changes(events, "user_id", ["ts", "sessionId", "itemInSession", "level"], "level",
-                            F.col("__hour")).drop("__hour")
+                            F.floor(F.col("ts") / bucket_ms))
     return changes.select("user_id", epoch_ms_to_timestamp("ts").alias("changed_at"),
                           F.col("prev_value").alias("from_level"), F.col("level").alias("to_level"))
 
@@ -76,11 +73,10 @@ def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS)
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per (listener, session): span, distinct events, plays and
     distinct (song, artist) pairs played."""
-    keyed = identified(log).withColumn("user_id", text_to_bigint("userId"))
-    events = distinct_events(keyed, cluster_by=["user_id", "sessionId"])
+    events = distinct_events(identified(log))
     is_play = F.col("page") == PLAY_PAGE
     pair = F.when(is_play & F.col("song").isNotNull(), F.struct("song", "artist"))
-    return (events.groupBy("user_id", F.col("sessionId").alias("session_id"))
+    return (events.groupBy(text_to_bigint("userId").alias("user_id"), F.col("sessionId").alias("session_id"))
             .agg(epoch_ms_to_timestamp(F.min("ts")).alias("started_at"),
                  epoch_ms_to_timestamp(F.max("ts")).alias("ended_at"),
                  F.count(F.lit(1)).alias("events"),
@@ -92,13 +88,11 @@ def duplicate_events(log: DataFrame) -> DataFrame:
     """Events logged or delivered more than once: copies and distinct files.
 
     Rows are first counted per (event, file), so each event's files are a
-    plain count in the second aggregation. Both aggregations run on one
-    shuffle, hashed on (ts, sessionId, itemInSession): copies agree on these
-    integer columns, and no value of them is frequent.
+    plain count in the second aggregation. Both aggregate map-side before
+    shuffling, so a group of copies collapses in each task however large it is.
     """
     cols = [c for c in log.columns if c != "source_file"]
-    clustered = log.repartition("ts", "sessionId", "itemInSession")
-    per_file = clustered.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    per_file = log.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
     groups = per_file.groupBy(*cols).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
     return (groups.filter(F.col("copies") > 1)
             .select("ts", "sessionId", "itemInSession", "userId", "page", "song",

@@ -53,22 +53,15 @@ def plays(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("page") == PLAY_PAGE)
 
 
-def distinct_events(log: DataFrame, cluster_by: list | None = None) -> DataFrame:
+def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event: raw log rows equal in every column but the file they
     arrived in are copies (logged twice or delivered again) and count once.
 
-    Spark groups NaN with NaN and null with null, as the copies require.
-
-    ``cluster_by`` names non-floating columns (or columns derived from the
-    row and kept beside it) that a later grouping or window partitions on.
-    The deduplication then shuffles on them, so the later step reuses that
-    partitioning instead of shuffling the events a second time. Use only
-    fine-grained keys that no single value dominates.
+    Spark groups NaN with NaN and null with null, as the copies require. The
+    deduplication aggregates map-side before it shuffles, so even a group of
+    copies holding a large share of all rows collapses in each task first.
     """
-    if not cluster_by:
-        return log.select(*LOG_COLUMNS).distinct()
-    extra = [c for c in cluster_by if c not in LOG_COLUMNS]
-    return log.select(*LOG_COLUMNS, *extra).repartition(*cluster_by).distinct()
+    return log.select(*LOG_COLUMNS).distinct()
 
 
 def distinct_plays(log: DataFrame) -> DataFrame:

@@ -54,6 +54,15 @@ def test_surrogate_id_splits_a_hot_leading_value_and_numbers_without_gaps(spark)
     assert [g[1:] for g in got] == sorted(rows)
 
 
+def test_surrogate_id_spreads_copies_over_partitions(spark):
+    rows = [(7, 7)] * 400 + [(1, 1), (9, 9)]
+    df = spark.createDataFrame(rows, "t long, i long")
+    out = surrogate_id(df, ["t", "i"], 1, name="id", partitions=8).collect()
+    assert sorted(r.id for r in out) == list(range(1, 403))
+    by_id = {r.id: r.t for r in out}
+    assert by_id[1] == 1 and by_id[402] == 9 and {by_id[i] for i in range(2, 402)} == {7}
+
+
 def test_surrogate_id_numbers_in_order_without_gaps(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 10_000), i) for i in range(500)]
