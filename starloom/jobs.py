@@ -327,3 +327,8 @@ def artist_catalog_sizes(spark: SparkSession, root: str) -> DataFrame:
 def paid_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Distinct plays per UTC hour with the paid count and share."""
     return activity.paid_share_by_hour(_log(spark, root))
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners per first-play week cohort still playing 0, 1, 2... weeks later."""
+    return activity.weekly_retention(_log(spark, root))

@@ -219,3 +219,22 @@ def paid_share_by_hour(log: DataFrame) -> DataFrame:
     counts = (plays_.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays")))
     return counts.withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
+
+
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """Listener retention by cohort: listeners grouped by the ISO week
+    (Monday) of their first play, and for each later week how many of them
+    played again (week 0 is the cohort itself).
+
+    Plays are first reduced to distinct (listener, week) pairs, so a very
+    active listener contributes one row per week; each listener's cohort is a
+    per-listener minimum over those pairs.
+    """
+    weeks = (identified(log).filter(F.col("page") == PLAY_PAGE)
+             .select(text_to_bigint("userId").alias("user_id"),
+                     F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts"))).alias("week"))
+             .filter(F.col("week").isNotNull()).distinct())
+    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    return (weeks.join(cohorts, "user_id")
+            .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+            .agg(F.count(F.lit(1)).alias("listeners")))
