@@ -141,6 +141,18 @@ def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
     return scan_recursive(spark, log_root, LOG_SCHEMA, "*.json", path_column="source_file")
 
 
+def stage_log_files(spark: SparkSession, log_root: str, namespace: str, location: str,
+                    table: TableSpec | None = None) -> DataFrame:
+    """Read every JSON log file under ``log_root`` (any depth) by exact field
+    names with the declared schema, and write the staged events as a table
+    (replacing its content). Returns the table."""
+    use_job_settings(spark)
+    spec = table or WAREHOUSE_TABLES["staging_events"]
+    _prepare(spark, namespace, location, {spec.name: spec}, False)
+    load_replace(spark, stage_events(read_log_files(spark, log_root)), namespace, spec)
+    return spark.table(_t(namespace, spec.name))
+
+
 # ---------------------------------------------------------- upsert load
 
 def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, location: str,
