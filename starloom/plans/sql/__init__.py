@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""Result SQL (DuckDB dialect) stating what each report returns.
 
 Each ``<name>.sql`` reads the raw input tables as views named after them.
 A ``{other}`` placeholder stands for the whole query ``other.sql`` as a
@@ -17,11 +17,11 @@ _PLACEHOLDER = re.compile(r"\{([a-z_0-9]+)\}")
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have result SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The full, self-contained statement for ``name``."""
     text = (_HERE / f"{name}.sql").read_text()
 
@@ -29,6 +29,6 @@ def reference_sql(name: str) -> str:
         inner = m.group(1)
         if not (_HERE / f"{inner}.sql").exists():
             return m.group(0)
-        return "(" + reference_sql(inner) + ")"
+        return "(" + result_sql(inner) + ")"
 
     return _PLACEHOLDER.sub(expand, text).strip().rstrip(";")

@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB and compare results as multisets."""
+"""Helpers that run result SQL in DuckDB and compare results as multisets."""
 
 from __future__ import annotations
 

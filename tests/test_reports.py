@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute-force versions
+"""Reports without result SQL, checked against brute-force versions
 computed in plain Python from the same tables."""
 
 from __future__ import annotations

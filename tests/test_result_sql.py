@@ -1,4 +1,4 @@
-"""Every report with a fixed answer equals its reference SQL run in DuckDB
+"""Every report with a fixed answer equals its result SQL run in DuckDB
 over the same tables, on the regular tables and on the odd ones (nulls,
 repeated rows, repeated keys)."""
 
@@ -8,7 +8,7 @@ import pytest
 
 from starloom import jobs
 from starloom.plans import loads
-from starloom.plans.sql import available, reference_sql
+from starloom.plans.sql import available, result_sql
 from tests.compare import compare
 
 # Jobs compared with the SQL of the same name.
@@ -30,22 +30,22 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", SAME_NAME)
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_result_sql(spark, data_dir, scale, name):
     root = str(data_dir / scale)
-    problem = compare(getattr(jobs, name)(spark, root), root, reference_sql(name))
+    problem = compare(getattr(jobs, name)(spark, root), root, result_sql(name))
     assert problem is None, problem
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql_name", sorted(LOADS.items()))
-def test_load_matches_reference_sql(spark, data_dir, name, sql_name, scale):
+def test_load_matches_result_sql(spark, data_dir, name, sql_name, scale):
     root = str(data_dir / scale)
-    problem = compare(getattr(loads, name)(spark, root), root, reference_sql(sql_name))
+    problem = compare(getattr(loads, name)(spark, root), root, result_sql(sql_name))
     assert problem is None, problem
 
 
 def test_every_sql_file_expands():
     names = available()
     for name in names:
-        sql = reference_sql(name)
+        sql = result_sql(name)
         assert not [n for n in names if "{" + n + "}" in sql], name
