@@ -68,7 +68,7 @@ def dim_songs_first(catalog: DataFrame) -> DataFrame:
 
 def dim_artists_distinct(catalog: DataFrame) -> DataFrame:
     """One row per distinct artist tuple; conflicting records give one row each."""
-    return catalog.select(*_artist_projection()).distinct()
+    return catalog.select(*_artist_projection()).distinct().select(*ARTIST_COLUMNS)
 
 
 def dim_artists_first(catalog: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def time_rows(start_time: DataFrame, weekday_convention: str) -> DataFrame:
     """Calendar parts of each start_time row (no deduplication)."""
     parts = calendar_parts("start_time")
     return start_time.select("start_time", *[parts[p].alias(p) for p in ("hour", "day", "week", "month", "year")],
-                             weekday_number("start_time", weekday_convention).alias("weekday"))
+                             weekday_number("start_time", weekday_convention).alias("weekday")).select(*TIME_COLUMNS)
 
 
 def dim_time_plays(staged: DataFrame, weekday_convention: str = "sunday1") -> DataFrame:
