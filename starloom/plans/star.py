@@ -167,13 +167,28 @@ def fact_plays_matched(staged: DataFrame, catalog: DataFrame, all_events: bool =
     return joined.select(*cols).distinct()
 
 
+# Columns of the catalogue's whole-second match keys; a table of them
+# bucketed on the first three joins to plays without shuffling the catalogue.
+WHOLE_MATCH_KEYS = ("c_title", "c_artist", "c_whole")
+
+
+def whole_second_match_keys(catalog: DataFrame) -> DataFrame:
+    """Catalogue records cut to their whole-second match keys and ids."""
+    return catalog.select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
+                          truncated_whole("duration").alias("c_whole"), "song_id", "artist_id")
+
+
 def fact_plays_hashed(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """All plays, repeats kept, left-joined at whole seconds to every matching
     catalogue record and keyed by an MD5 of session and start second."""
+    return fact_plays_hashed_keys(staged, whole_second_match_keys(catalog))
+
+
+def fact_plays_hashed_keys(staged: DataFrame, side: DataFrame) -> DataFrame:
+    """The hashed fact against prepared match keys (see
+    ``whole_second_match_keys``), for example a table bucketed on them."""
     events = plays(staged).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song",
                                   "artist", "length")
-    side = catalog.select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
-                          truncated_whole("duration").alias("c_whole"), "song_id", "artist_id")
     cond = ((events["song"] == side["c_title"]) & (events["artist"] == side["c_artist"])
             & (truncated_whole(events["length"]) == side["c_whole"]))
     joined = events.join(side, cond, "left")

@@ -77,3 +77,23 @@ def test_user_merge_breaks_ties_like_the_batch_rule(spark):
         state = merge_user_state(state, star.users_first_last(star.plays(stage_events(log_rows(spark, *second)))))
         assert [tuple(r) for r in state.select(*star.USER_COLUMNS).collect()] == [tuple(r) for r in batch_rule]
     assert batch_rule[0].level == "free" and batch_rule[0].first_name == "Zoe"
+
+
+def test_fact_stream_against_bucketed_match_keys(spark, workdir):
+    from starloom.streaming.jobs import write_match_keys
+    rows = _events()
+    catalog = catalog_rows(spark, song("S1", "T", "A1", "Art", 1.0), song("S2", "U", "A1", "Art", 1.0))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS stream_keys LOCATION '{workdir}/keys.db'")
+    write_match_keys(catalog, "stream_keys.match", buckets=4)
+    _write_files(f"{workdir}/in", rows, "a")
+    got = run_fact_stream(spark, f"{workdir}/in", catalog, f"{workdir}/sink", f"{workdir}/ckpt", 1,
+                          match_table="stream_keys.match")
+    want = star.fact_plays_hashed(stage_events(log_rows(spark, *rows)), catalog)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = star.fact_plays_hashed_keys(stage_events(log_rows(spark, *rows)), spark.table("stream_keys.match"))
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1
