@@ -185,3 +185,21 @@ def value_changes(df: DataFrame, key: str, order: Sequence[str], value: str, buc
                         *[F.col(f"__first.__c_{c}").alias(c) for c in df.columns if c not in order and c != key],
                         "prev_value"))
     return within.drop("__bucket").unionByName(boundary.select(*within.drop("__bucket").columns))
+
+
+def value_changes_split(df: DataFrame, key: str, order: Sequence[str], value: str,
+                        partitions: int | None = None) -> DataFrame:
+    """``value_changes`` that splits even a single key's rows across tasks.
+
+    Rows are range-partitioned on (key, order) with sampled boundaries and
+    checkpointed; the range partition index is then the bucket: it never
+    decreases along a key's order, and no partition is much larger than
+    another. Costs one more shuffle and a checkpoint than time buckets.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.asc_nulls_first(c) for c in [key, *order]]
+    placed = df.repartitionByRange(n, *keys).checkpoint(eager=True)
+    with_part = placed.withColumn("__part", F.spark_partition_id())
+    return value_changes(with_part, key, order, value, F.col("__part")).drop("__part")

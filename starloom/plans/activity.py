@@ -18,7 +18,7 @@ from starloom.functions.scalar import (
     text_to_bigint,
     truncated_whole,
 )
-from starloom.operators.merge import value_changes
+from starloom.operators.merge import value_changes, value_changes_split
 from starloom.operators.relational import top_k
 from starloom.plans.staging import PLAY_PAGE, distinct_events, distinct_plays, identified
 from starloom.plans.star import dim_artists_first, dim_users_current
@@ -55,17 +55,24 @@ def daily_listeners_approx(log: DataFrame, rsd: float = APPROX_DISTINCT_RSD) ->
             .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("approx_users")))
 
 
-def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS) -> DataFrame:
+def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS,
+                       split_listeners: bool = False) -> DataFrame:
     """Every switch of a listener's level, with its time.
 
     Events are ordered per listener by (ts, sessionId, itemInSession, level);
     the comparison with the previous event runs inside hourly buckets so a
     listener with a large share of all events is spread over many tasks.
+    With ``split_listeners`` the buckets are ranges of a sampled range
+    partitioning instead, which splits even one listener-hour of events
+    (one more shuffle and a checkpoint).
     """
     events = (distinct_events(identified(log).filter(F.col("level").isNotNull()))
               .select(text_to_bigint("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "level"))
-    changes = value_changes(events, "user_id", ["ts", "sessionId", "itemInSession", "level"], "level",
-                            F.floor(F.col("ts") / bucket_ms))
+    order = ["ts", "sessionId", "itemInSession", "level"]
+    if split_listeners:
+        changes = value_changes_split(events, "user_id", order, "level")
+    else:
+        changes = value_changes(events, "user_id", order, "level", F.floor(F.col("ts") / bucket_ms))
     return changes.select("user_id", epoch_ms_to_timestamp("ts").alias("changed_at"),
                           F.col("prev_value").alias("from_level"), F.col("level").alias("to_level"))
 

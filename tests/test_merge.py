@@ -13,6 +13,7 @@ from starloom.operators.merge import (
     surrogate_id,
     upsert_rows,
     value_changes,
+    value_changes_split,
 )
 
 
@@ -103,3 +104,17 @@ def test_upsert_columns_keeps_first_values_and_updates_the_rest(spark):
     batch = spark.createDataFrame([(1, "Anne", "paid"), (3, "Cy", "free")], "k long, name string, level string")
     out = sorted(map(tuple, upsert_columns(target, batch, ["k"], ["name"], ["level"]).collect()))
     assert out == [(1, "Ann", "paid"), (2, "Bo", "paid"), (3, "Cy", "free")]
+
+
+def test_split_value_changes_equal_bucketed_ones_with_one_dominant_key(spark):
+    rng = random.Random(5)
+    rows, level = [], "free"
+    for t in range(1500):
+        if rng.random() < 0.05:
+            level = "paid" if level == "free" else "free"
+        user = 0 if rng.random() < 0.8 else rng.randint(1, 3)
+        rows.append((user, t, level))
+    df = spark.createDataFrame(rows, "u long, t long, level string")
+    bucketed = value_changes(df, "u", ["t", "level"], "level", F.floor(F.col("t") / 100))
+    split = value_changes_split(df, "u", ["t", "level"], "level", partitions=8)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, bucketed.collect()))
