@@ -56,15 +56,15 @@ def daily_listeners_approx(log: DataFrame, rsd: float = APPROX_DISTINCT_RSD) ->
 
 
 def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS,
-                       split_listeners: bool = False) -> DataFrame:
+                       split_listeners: bool = True) -> DataFrame:
     """Every switch of a listener's level, with its time.
 
-    Events are ordered per listener by (ts, sessionId, itemInSession, level);
-    the comparison with the previous event runs inside hourly buckets so a
-    listener with a large share of all events is spread over many tasks.
-    With ``split_listeners`` the buckets are ranges of a sampled range
-    partitioning instead, which splits even one listener-hour of events
-    (one more shuffle and a checkpoint).
+    Events are ordered per listener by (ts, sessionId, itemInSession, level)
+    and compared with the previous event inside ranges of a sampled range
+    partitioning, bridged at range edges, so even a listener with a large
+    share of all events is split across tasks. ``split_listeners=False``
+    uses hourly (listener, hour) buckets instead: one shuffle and no
+    checkpoint fewer, but one listener-hour stays in one task.
     """
     events = (distinct_events(identified(log).filter(F.col("level").isNotNull()))
               .select(text_to_bigint("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "level"))
