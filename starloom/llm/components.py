@@ -1,0 +1,30 @@
+"""Connected components of a graph kept in tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.llm.storage import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable id of every node of ``edges`` (a, b): id, component.
+
+    Each pass gives a node the smallest label among its neighbours, then the
+    label of that label, which shortens long chains by half. Labels are written
+    after every pass; nothing but a count of changes reaches the driver.
+    """
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")),
+                    "labels")
+    while True:
+        near = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("component").alias("near"))
+        nearer = labels.join(near, labels.id == near.a).select(
+            "id", F.col("component").alias("old"), F.least("component", "near").alias("next"))
+        jumps = labels.select(F.col("id").alias("next"), F.col("component").alias("jump"))
+        moved = stored(nearer.join(jumps, "next", "left").select(
+            "id", "old", F.least("next", "jump").alias("component")), "labels")
+        labels = moved.select("id", "component")
+        if moved.where("component <> old").isEmpty():
+            return labels
