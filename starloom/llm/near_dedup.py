@@ -26,15 +26,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.shingles import shingle_hashes
-from starloom.llm.storage import documents, stored
+from starloom.llm.storage import documents, small, stored
 
 PERCENT = 85
 # Trees grown together; components found by one batch spare the next its work.
 BATCHES = (1, 3, 8)
 TOKENS = 32
 SMALL_NODE = 400
-# Ids are sent to every task only up to this number (16 bytes each).
-BROADCAST_IDS = 1_000_000
 
 _SEEDS = np.random.default_rng(3).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FEATURES = "doc_id long, n_shingles long, set_key long, set_check long, tokens array<int>"
@@ -162,8 +160,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = stored(trees.groupBy("node").count().where("count > 1").select("node"), "shared-nodes")
     trees = stored(trees.join(shared, "node", "left_semi"), "trees")
     meeting = stored(trees.select("id").distinct(), "meeting")
-    hint = F.broadcast(meeting) if meeting.count() <= BROADCAST_IDS else meeting
-    sets = stored(docs.join(hint, docs.doc_id == meeting.id, "left_semi").mapInPandas(
+    sets = stored(docs.join(small(meeting), docs.doc_id == meeting.id, "left_semi").mapInPandas(
         _sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
 
     found = meeting.select("id", F.col("id").alias("component"))

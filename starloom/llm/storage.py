@@ -31,3 +31,11 @@ def words(text: Column) -> Column:
 
 def documents(spark, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
+
+
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Let a stored table be sent to every task if it has few enough rows.
+
+    Beyond that, joins with it shuffle both sides as usual.
+    """
+    return F.broadcast(df) if df.count() <= rows else df

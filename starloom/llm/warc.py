@@ -90,7 +90,7 @@ def _reachable(candidates: DataFrame) -> DataFrame:
         reached = stored(reached.union(further.join(starts, ["file", "head"], "left_semi")).distinct(), "reached")
         onward = jumps.select("file", F.col("head").alias("to"), F.col("to").alias("beyond"))
         jumps = stored(jumps.join(onward, ["file", "to"], "left").select(
-            "file", "head", F.col("beyond").alias("to")), "jumps") if count else jumps
+            "file", "head", F.col("beyond").alias("to")), "jumps")
     return segments.join(reached, ["file", "head"], "left_semi").select("file", "at")
 
 
