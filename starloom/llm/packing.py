@@ -14,9 +14,9 @@ packed as often as they occur.
 
 from __future__ import annotations
 
+import base64
 import os
 import random
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,47 +30,29 @@ from starloom.llm.storage import documents, stored
 
 LENGTH = 1024
 END_ID = 2
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 BLOCK = 2000
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 4
 POPULATION = 4
 
-# Byte-level BPE never joins text across a single space between two other
-# characters, so what lies between such spaces can be encoded by itself, once.
-_BREAK = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
-_CACHED = 300_000
+# How byte-level BPE splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of texts, as little-endian 32-bit integers."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+@lru_cache(maxsize=1)
+def _encoder(path: str):
+    import tiktoken
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [_BREAK.split(t) if _UNEVEN.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        new = list(set().union(*(p[1:] for p in parts)) - self.known.keys())
-        self.known.update(zip(new, self._ids([f" {x}" for x in new])))
-        heads = self._ids([p[0] for p in parts])
-        return [b"".join([head, *map(self.known.__getitem__, p[1:])]) for head, p in zip(heads, parts)]
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
+def encode(text: str | None, path: str) -> np.ndarray:
+    """Token ids of a text; the names of special tokens are ordinary text."""
+    return np.array(_encoder(path).encode_ordinary(text or ""), dtype="<u4")
 
 
 def cut_lengths(n: int, length: int = LENGTH) -> list[int]:
@@ -81,16 +63,14 @@ def cut_lengths(n: int, length: int = LENGTH) -> list[int]:
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Pieces of every row of ``docs`` (doc_id, text): doc_id, piece, start, length, ids_crc32."""
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["doc_id"], _encoder(tokenizer).encode([t or "" for t in batch["text"]])):
-                ids, start = ids + end, 0
-                for k, n in enumerate(cut_lengths(len(ids) // 4, length)):
-                    rows.append((doc, k, start, n, zlib.crc32(ids[4 * start:4 * (start + n)])))
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                ids, start = np.append(encode(text, tokenizer), np.uint32(end_id)).astype("<u4"), 0
+                for k, n in enumerate(cut_lengths(len(ids), length)):
+                    rows.append((doc, k, start, n, zlib.crc32(ids[start:start + n].tobytes())))
                     start += n
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
@@ -210,8 +190,8 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, block: int = BLOCK) ->
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
     """Tokenise and pack ``docs``: one row per piece with its place.
 
-    ``tokenizer`` is a tokenizer file that every executor can read; by default
-    the byte-level one in the folder that TOKENIZER_DIR names.
+    ``tokenizer`` is a file of byte-level BPE ranks that every executor can read;
+    by default the one in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return pack_pieces(tokenised_pieces(docs, path, length), length)
