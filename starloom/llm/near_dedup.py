@@ -30,9 +30,11 @@ from starloom.llm.storage import documents, small, stored
 
 PERCENT = 85
 # Trees grown together; components found by one batch spare the next its work.
-BATCHES = (1, 3, 8)
+BATCHES = (2, 6)
 TOKENS = 32
-SMALL_NODE = 400
+SMALL_NODE = 1000
+# Sets this similar agree on fewer of their tokens about once in 10**8 pairs.
+AGREEING = 14
 
 _SEEDS = np.random.default_rng(3).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FEATURES = "doc_id long, n_shingles long, set_key long, set_check long, tokens array<int>"
@@ -88,33 +90,54 @@ def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray
         first = near
 
 
-def _compare(percent: int):
-    """Links between components that meet in a node; rows come sorted by node."""
+def promising(tokens: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Members of a node with a possibly similar member in another component."""
+    if len(tokens) == 2:
+        return np.full(2, (tokens[0] == tokens[1]).sum() >= AGREEING)
+    agree = np.zeros((len(tokens), len(tokens)), dtype=np.int8)
+    for column in tokens.T:
+        agree += column[:, None] == column
+    return ((agree >= AGREEING) & (component[:, None] != component)).any(axis=1)
 
-    def links(node: pd.DataFrame) -> pd.DataFrame:
-        comp = node["component"].to_numpy()
-        first = similar_groups([np.frombuffer(s, dtype=np.uint64) for s in node["shingles"]], percent)
-        out = pd.DataFrame({"a": comp, "b": comp[first]})
-        return out[out["a"] != out["b"]].drop_duplicates()
+
+def _by_node(visit, columns: list[str]):
+    """Hand whole nodes to ``visit``, as arrays; rows come sorted by node."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            ends = np.flatnonzero(np.diff(batch["node"].to_numpy())) + 1
-            found, start = [], 0
-            for end in ends:
-                found.append(links(batch.iloc[start:end]))
-                start = end
-            held = batch.iloc[start:]
-            if found:
-                yield pd.concat(found)
+            cuts = np.r_[0, np.flatnonzero(np.diff(batch["node"].to_numpy())) + 1]
+            held = batch.iloc[cuts[-1]:]
+            yield from nodes(batch, cuts)
         if held is not None and len(held):
-            yield links(held)
+            yield from nodes(held, np.array([0, len(held)]))
+
+    def nodes(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
+        values = [rows[c].to_numpy() for c in rows.columns]
+        found = [visit(dict(zip(rows.columns, (v[lo:hi] for v in values)))) for lo, hi in zip(cuts, cuts[1:])]
+        if found:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
 
     return run
 
 
+def _select(node: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    keep = promising(np.stack(node["tokens"]), node["component"])
+    return node["node"][keep], node["id"][keep], node["component"][keep]
+
+
+def _links(percent: int):
+    """Pairs of components that a node's members link."""
+
+    def links(node: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        first = similar_groups([np.frombuffer(s, dtype=np.uint64) for s in node["shingles"]], percent)
+        a, b = node["component"], node["component"][first]
+        return a[a != b], b[a != b]
+
+    return links
+
+
 def _leaves(members: DataFrame, tokens: DataFrame) -> DataFrame:
     """Branch ``members`` (node, id, component) until all nodes are small.
 
@@ -168,8 +191,10 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     for batch in BATCHES:
         members = trees.where(F.col("tree").between(grown, grown + batch - 1)).select("node", "id").join(found, "id")
         leaves = _leaves(members.select("node", "id", "component"), tokens)
-        links = stored(leaves.join(sets, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
-            _compare(percent), "a long, b long"), "links")
+        close = stored(leaves.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
+            _by_node(_select, ["node", "id", "component"]), "node long, id long, component long"), "close")
+        links = stored(close.join(sets, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
+            _by_node(_links(percent), ["a", "b"]), "a long, b long"), "links")
         merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
         found = stored(found.join(merged, "component", "left").select(
             "id", F.coalesce("to", "component").alias("component")), "components")

@@ -82,11 +82,11 @@ def _edges(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text, runs in zip(batch["key"], batch["text"], batch["runs"]):
-                data = _bytes(text).tobytes()
-                rows += [(key, r["start"], r["n"], r["name"], r["copies"], r["crowded"],
-                          data[r["start"]:r["start"] + r["n"] - 1 + length]) for r in runs]
-            yield pd.DataFrame(rows, columns=["key", "start", "n", "name", "copies", "crowded", "bytes"])
+            for doc in batch.itertuples():
+                data = _bytes(doc.text).tobytes()
+                rows += [(doc.key, start, n, name, crowded, data[start:start + n - 1 + length])
+                         for start, n, name, crowded in zip(doc.start, doc.n, doc.name, doc.crowded)]
+            yield pd.DataFrame(rows, columns=["key", "start", "n", "name", "crowded", "bytes"])
 
     return run
 
@@ -122,7 +122,7 @@ def _stretches(rows: pd.DataFrame, row: np.ndarray, inside: np.ndarray, length:
                          "end": start + inside[last] + length})
 
 
-def _sorted(length: int, most: int = 20_000):
+def _sorted(length: int, most: int = 4000):
     """Sort the edges of whole names together; rows come sorted by name."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,9 +169,10 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD
     unsure = stored(classes.groupBy("name").agg(F.count("*").alias("texts"), F.min("copies").alias("least")).where(
         "least = 1").select("name", (F.col("texts") > crowd).alias("crowded")), "unsure")
     wanted = stored(classes.join(unsure, "name").groupBy("one.key").agg(
-        F.collect_list(F.struct("one.start", "one.n", "name", "copies", "crowded")).alias("runs")), "wanted")
-    edges = stored(docs.join(small(wanted), "key").dropDuplicates(["key"]).mapInPandas(
-        _edges(length), "key long, start int, n int, name long, copies long, crowded boolean, bytes binary"), "edges")
+        F.collect_list(F.struct("one.start", "one.n", "name", "crowded")).alias("runs")).select(
+        "key", *[F.col("runs")[c].alias(c) for c in ("start", "n", "name", "crowded")]), "wanted")
+    edges = stored(docs.join(small(wanted, 17 * F.size("start") + 100), "key").dropDuplicates(["key"]).mapInPandas(
+        _edges(length), "key long, start int, n int, name long, crowded boolean, bytes binary"), "edges")
     columns = "key long, start int, end int"
     few = edges.where("not crowded").repartition("name").sortWithinPartitions("name").mapInPandas(
         _sorted(length), columns)
@@ -184,13 +185,13 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+        for doc, text, starts, ends in zip(*(batch[c] for c in ("doc_id", "text", "starts", "ends"))):
             data, kept, at, merged = _bytes(text).tobytes(), [], 0, 0
-            for s in spans if spans is not None else ():
-                if s["start"] > at or not merged:
-                    kept.append(data[at:s["start"]])
+            for start, end in zip(starts, ends) if starts is not None else ():
+                if start > at or not merged:
+                    kept.append(data[at:start])
                     merged += 1
-                at = max(at, s["end"])
+                at = max(at, end)
             left = b"".join([*kept, data[at:]])
             rows.append((doc, len(data), len(data) - len(left), merged, left))
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
@@ -205,8 +206,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> Da
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
     found = repeated_stretches(keyed.select("key", "text"), length, crowd)
     spans = stored(found.groupBy("key", "start").agg(F.max("end").alias("end")).groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
-    return keyed.join(small(spans), "key", "left").select("doc_id", "text", "spans").mapInPandas(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).select(
+        "key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "spans")
+    return keyed.join(small(spans, 8 * F.size("starts") + 50), "key", "left").select("doc_id", "text", "starts", "ends").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

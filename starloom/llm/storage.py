@@ -33,9 +33,12 @@ def documents(spark, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """Let a stored table be sent to every task if it has few enough rows.
+def small(df: DataFrame, size: Column | None = None, most: int = 32 << 20) -> DataFrame:
+    """Let a stored table be sent to every task if it takes ``most`` bytes at most.
 
-    Beyond that, joins with it shuffle both sides as usual.
+    ``size`` is what a row takes besides its fixed part. Beyond that limit,
+    joins with the table shuffle both sides as usual.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    row = F.lit(16 * len(df.columns) + 16) + (F.lit(0) if size is None else size)
+    total = df.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= most else df
