@@ -63,6 +63,8 @@ class Model:
 
     def __init__(self, counts: dict[str, np.ndarray]):
         self.languages = sorted(counts)
+        if not counts:
+            return
         self.codes = codewords(len(self.languages))
         rates = np.array([(counts[x] + 0.5) / (counts[x].sum() + 0.5 * BUCKETS) for x in self.languages])
 

@@ -183,8 +183,6 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = stored(trees.groupBy("node").count().where("count > 1").select("node"), "shared-nodes")
     trees = stored(trees.join(shared, "node", "left_semi"), "trees")
     meeting = stored(trees.select("id").distinct(), "meeting")
-    sets = stored(docs.join(small(meeting), docs.doc_id == meeting.id, "left_semi").mapInPandas(
-        _sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
 
     found = meeting.select("id", F.col("id").alias("component"))
     grown = 0
@@ -193,6 +191,8 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         leaves = _leaves(members.select("node", "id", "component"), tokens)
         close = stored(leaves.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
             _by_node(_select, ["node", "id", "component"]), "node long, id long, component long"), "close")
+        ids = stored(close.select("id").distinct(), "ids")
+        sets = docs.join(small(ids), docs.doc_id == ids.id, "left_semi").mapInPandas(_sets, "id long, shingles binary")
         links = stored(close.join(sets, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
             _by_node(_links(percent), ["a", "b"]), "a long, b long"), "links")
         merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))

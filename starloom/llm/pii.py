@@ -141,7 +141,7 @@ class Model:
     """Fitted trees and the score from which a candidate of each kind is taken."""
 
     def __init__(self, counts: list):
-        x = np.array([r["features"] for r in counts]).reshape(len(counts), -1)
+        x = np.array([r["features"] for r in counts], dtype=int).reshape(len(counts), len(counts and counts[0]["features"]))
         known, held = (np.array([bool(r[c]) for r in counts], dtype=bool) for c in ("known", "held"))
         n = np.array([r["n"] for r in counts], dtype=float)
         use = ~held

@@ -115,8 +115,8 @@ def repeated_suffixes(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
 
 
 def _stretches(rows: pd.DataFrame, row: np.ndarray, inside: np.ndarray, length: int) -> pd.DataFrame:
-    new = np.r_[True, (np.diff(row) != 0) | (np.diff(inside) != 1)][:len(row)]
-    first, last = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(row)] - 1
+    new = np.flatnonzero((np.diff(row) != 0) | (np.diff(inside) != 1)) + 1
+    first, last = (np.r_[0, new], np.r_[new, len(row)] - 1) if len(row) else (row, row)
     start = rows["start"].to_numpy()[row[first]]
     return pd.DataFrame({"key": rows["key"].to_numpy()[row[first]], "start": start + inside[first],
                          "end": start + inside[last] + length})
