@@ -171,7 +171,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD
     wanted = stored(classes.join(unsure, "name").groupBy("one.key").agg(
         F.collect_list(F.struct("one.start", "one.n", "name", "crowded")).alias("runs")).select(
         "key", *[F.col("runs")[c].alias(c) for c in ("start", "n", "name", "crowded")]), "wanted")
-    edges = stored(docs.join(small(wanted, 17 * F.size("start") + 100), "key").dropDuplicates(["key"]).mapInPandas(
+    edges = stored(docs.join(small(wanted, 17 * F.size("start") + 100), "key").mapInPandas(
         _edges(length), "key long, start int, n int, name long, crowded boolean, bytes binary"), "edges")
     columns = "key long, start int, end int"
     few = edges.where("not crowded").repartition("name").sortWithinPartitions("name").mapInPandas(
