@@ -194,9 +194,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], safe: bool = True) ->
 def whole_units(c: ColumnLike) -> Column:
     """Keep only the whole part of a number, truncated toward zero, as decimal(18,0).
 
-    NaN and values beyond the 64-bit range give null.
+    NaN and values of more than 18 digits give null.
     """
-    return nan_to_null(c).try_cast("bigint").cast("decimal(18,0)")
+    return nan_to_null(c).try_cast("bigint").try_cast("decimal(18,0)")
 
 
 def truncated_whole(c: ColumnLike) -> Column:

@@ -151,7 +151,8 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     Both match tests are left joins against de-duplicated key sets of the
     catalogue, so a play never fans out.
     """
-    events = distinct_plays(log)
+    # Counted first, so that the joins meet one row per key however often a song is played.
+    events = distinct_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
     exact = (catalog.select(F.col("title").alias("e_title"), F.col("artist_name").alias("e_artist"),
                             F.col("duration").alias("e_duration"))
              .distinct().withColumn("e_hit", F.lit(True)))
@@ -160,12 +161,13 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
              .distinct().withColumn("w_hit", F.lit(True)))
     tagged = events.join(exact, (events["song"] == exact["e_title"]) & (events["artist"] == exact["e_artist"])
                          & (events["length"] == exact["e_duration"]), "left")
-    unmatched = tagged.filter(F.col("e_hit").isNull()).select("song", "artist", "length")
+    unmatched = tagged.filter(F.col("e_hit").isNull()).select("song", "artist", "length", "n")
     tagged2 = unmatched.join(whole, (unmatched["song"] == whole["w_title"])
                              & (unmatched["artist"] == whole["w_artist"])
                              & (truncated_whole(unmatched["length"]) == whole["w_whole"]), "left")
-    return tagged2.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"),
-                                                 F.count_if(F.col("w_hit").isNotNull()).alias("whole_second_matches"))
+    return tagged2.groupBy("song", "artist").agg(
+        F.sum("n").alias("plays"),
+        F.sum(F.when(F.col("w_hit").isNotNull(), F.col("n")).otherwise(0)).alias("whole_second_matches"))
 
 
 def artist_play_counts(fact_lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -195,8 +197,10 @@ def plays_by_gender_level(fact: DataFrame, staged: DataFrame) -> DataFrame:
     Users has one row per id, so the left join never multiplies fact rows.
     """
     users = dim_users_current(staged).select(F.col("user_id").alias("u_id"), "gender")
-    joined = fact.join(users, fact["user_id"] == users["u_id"], "left")
-    return joined.groupBy("gender", "level").agg(F.count(F.lit(1)).alias("plays"))
+    # Counted first, so that the join meets a busy listener once per level.
+    played = fact.groupBy("user_id", "level").agg(F.count(F.lit(1)).alias("n"))
+    joined = played.join(users, played["user_id"] == users["u_id"], "left")
+    return joined.groupBy("gender", "level").agg(F.sum("n").alias("plays"))
 
 
 

@@ -371,6 +371,10 @@ def refresh_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, namesp
     fact, replace or append each dimension by its flag, then run the null-key
     checks and fail on any null. A retry reruns the whole refresh and
     gives the same tables."""
+    flags = {name: truncate.get(name, True) for name in ("users", "songs", "artists", "time")}
+    for name, flag in flags.items():
+        if not isinstance(flag, bool):
+            raise TypeError(f"truncate flag of {name} must be a bool, got {type(flag).__name__}")
     use_job_settings(spark)
     _prepare(spark, namespace, location, REFRESH_TABLES, False)
     staging = {
@@ -391,10 +395,6 @@ def refresh_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, namesp
         "artists": star.dim_artists_distinct(songs),
         "time": star.dim_time_from_fact(fact, "sunday0"),
     }
-    flags = {name: truncate.get(name, True) for name in dims}
-    for name, flag in flags.items():
-        if not isinstance(flag, bool):
-            raise TypeError(f"truncate flag of {name} must be a bool, got {type(flag).__name__}")
     _run_together(lambda n: load_dimension(spark, dims[n], namespace, REFRESH_TABLES[n], truncate=flags[n]),
                   list(dims))
     if check:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.merge import pick_per_key, upsert_rows
 from starloom.operators.relational import key_lookup
 from starloom.session import checkpoint_root
-from starloom.sources.catalog import ensure_namespace
+from starloom.sources.catalog import BUCKETS, ensure_namespace
 from starloom.sources.files import FILE_LINE_ORDER, scan_csv_folder
 from starloom.sources.schemas import EVENT_CSV_TEXT_SCHEMA
 from starloom.sources.sinks import write_csv_quoted, write_query_table
@@ -124,7 +124,7 @@ def build_event_query_tables(spark: SparkSession, event_root: str, extract_path:
         write_csv_quoted(extract.select(*EXTRACT_COLUMNS), extract_path)
         line_count = extract.count() + 1
         ensure_namespace(spark, namespace, location, reset=reset)
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = buckets or BUCKETS
         for name, (builder, key, partition, clustering) in QUERY_TABLES.items():
             rows = builder(extract, FILE_LINE_ORDER)
             table = f"{namespace}.{name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -49,8 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     The folder comes from the context's checkpoint directory or the
-    ``spark.checkpoint.dir`` setting. Only when neither is set (a local run
-    or a test) is a fresh local folder created and set.
+    ``spark.checkpoint.dir`` setting. When neither is set, a local session
+    gets a fresh local folder; on a cluster that is an error.
     """
     try:
         sc = spark.sparkContext
@@ -60,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "local")):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="starloom-ckpt-")
         if sc is None:
             try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starloom.operators.quality import DataQualityError
 from starloom.plans import loads, star
 from starloom.plans.lookups import build_event_query_tables, drop_query_tables, lookup
 from starloom.plans.staging import stage_events
+from starloom.sources.catalog import TableSpec, create_table, ensure_namespace, load_append
 from starloom.sources.tables import LISTEN_LOG, SONG_CATALOG, read_table
 from tests.rows import catalog_rows, log_rows, play, song
 
@@ -150,3 +152,20 @@ def test_lake_fact_uses_the_artists_location(spark):
     assert star.fact_plays_matched(staged, catalog).first().location == "Artist Town"
     assert star.fact_plays_hashed(staged, catalog).first().location == "Listener City"
     assert star.fact_plays_lookup(staged, catalog).select(F.col("location")).first()[0] == "Listener City"
+
+
+def test_bucketed_table_keeps_its_buckets(spark, workdir):
+    """An append after a changed shuffle setting fits, and files grow with the buckets only."""
+    spec = TableSpec("plays_kept", "user_id BIGINT, n BIGINT", bucket_by=("user_id",), buckets=4)
+    ensure_namespace(spark, "kept_buckets", workdir)
+    create_table(spark, "kept_buckets", spec)
+    rows = spark.range(1000).selectExpr("id % 50 AS user_id", "id AS n").repartition(16)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    load_append(spark, rows, "kept_buckets", spec)
+    assert len(spark.table("kept_buckets.plays_kept").inputFiles()) <= 4
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        load_append(spark, rows, "kept_buckets", replace(spec, buckets=None))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert spark.table("kept_buckets.plays_kept").count() == 2000
