@@ -21,9 +21,9 @@ def test_whole_units_beyond_eighteen_digits(spark):
 def test_zip_records_end_at_line_feeds_only(spark, tmp_path):
     # An invented title with a Unicode line separator.
     with zipfile.ZipFile(tmp_path / "songs.zip", "w") as archive:
-        archive.writestr("a.json", '{"title": "one two"}\n{"title": "three"}\n')
+        archive.writestr("a.json", '{"title": "one\u2028two"}\n{"title": "three"}\n')
     rows = scan_zip_json(spark, str(tmp_path), T.StructType([T.StructField("title", T.StringType())])).collect()
-    assert {r.title for r in rows} == {"one two", "three"}
+    assert {r.title for r in rows} == {"one\u2028two", "three"}
 
 
 def test_cluster_needs_a_shared_checkpoint_folder():
