@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import SPACE, documents, words
+from starloom.llm.storage import SPACE, documents, small, stored, words
 
 BUCKETS = 8192
 THRESHOLD = -0.3
@@ -46,8 +46,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     Both corpora are counted whole, with one added to every bucket. What
     reaches the driver is one row per bucket, whatever the corpora's size.
     """
-    ids = trusted.where("doc_id is not null").select(F.col("doc_id").alias("id")).distinct()
-    marked = docs.join(ids, F.col("doc_id") == F.col("id"), "left")
+    ids = stored(trusted.where("doc_id is not null").select(F.col("doc_id").alias("id")).distinct(), "trusted")
+    # Few enough ids go to the texts; otherwise the texts are shuffled once.
+    marked = docs.join(small(ids), F.col("doc_id") == F.col("id"), "left")
     grams = marked.select(F.col("id").isNotNull().cast("int").alias("good"),
                           F.explode(ngram_buckets(words(F.col("text")), buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.sum("good").alias("good"), F.count("*").alias("raw"))
