@@ -177,6 +177,11 @@ def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
     return activity.unmatched_plays(_log(spark, root), _catalog(spark, root))
 
 
+def song_alias_map(spark: SparkSession, root: str) -> DataFrame:
+    """The best catalogue record for every logged song, despite case, edge spaces and small differences in length."""
+    return activity.song_alias_map(_log(spark, root), _catalog(spark, root))
+
+
 def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
     """Plays and distinct listeners per artist of the upsert load's fact."""
     catalog = _catalog(spark, root)

@@ -34,12 +34,16 @@ def pick_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return df.groupBy(*key).agg(agg).select(*key, *[F.col(f"__pick.{c}").alias(c) for c in rest])
 
 
+def new_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row by ``order`` of every key in ``batch`` that ``target`` lacks."""
+    first = pick_per_key(batch, key, order).select(*target.columns)
+    return first.join(target.select(*key), list(key), "left_anti").select(*target.columns)
+
+
 def insert_ignore(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """First write wins: add batch rows whose key is new; conflicting rows are
     skipped, and within the batch the first row by ``order`` is kept."""
-    first = pick_per_key(batch, key, order).select(*target.columns)
-    fresh = first.join(target.select(*key), list(key), "left_anti")
-    return target.unionByName(fresh)
+    return target.unionByName(new_rows(target, batch, key, order))
 
 
 def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

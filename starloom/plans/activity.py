@@ -170,6 +170,38 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("w_hit").isNotNull(), F.col("n")).otherwise(0)).alias("whole_second_matches"))
 
 
+def song_alias_map(log: DataFrame, catalog: DataFrame, seconds: int = 5) -> DataFrame:
+    """The best catalogue record for every logged (song, artist, length).
+
+    Names match without regard to case and edge spaces, lengths within
+    ``seconds``. The nearest length wins, then names equal as written, then
+    the smallest ids. Lengths are also matched on coarse bins, so a name with
+    very many recordings meets only those of about its length.
+    """
+    def bin_of(length: str) -> F.Column:
+        return F.floor(F.col(length) / (seconds + 1)).cast("double")
+
+    def plain(name: str) -> F.Column:
+        return F.lower(F.trim(name))
+
+    asked = (log.filter((F.col("page") == PLAY_PAGE) & F.col("song").isNotNull() & F.col("artist").isNotNull()
+                        & F.col("length").isNotNull() & ~F.isnan("length"))
+             .groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+             .select("*", plain("song").alias("k_song"), plain("artist").alias("k_artist"),
+                     F.explode(F.array(*[bin_of("length") + i for i in (-1, 0, 1)])).alias("k_bin")))
+    known = (catalog.groupBy("title", "artist_name", "duration")
+             .agg(F.min(F.struct("song_id", "artist_id")).alias("ids"))
+             .select("*", plain("title").alias("k_song"), plain("artist_name").alias("k_artist"),
+                     bin_of("duration").alias("k_bin")))
+    off = F.round(F.abs(F.col("duration") - F.col("length")), 5)
+    altered = (F.col("title") != F.col("song")) | (F.col("artist_name") != F.col("artist"))
+    best = F.min(F.when(off <= seconds, F.struct(off.alias("off"), altered.alias("altered"), "ids"))).alias("best")
+    return (asked.join(known, ["k_song", "k_artist", "k_bin"], "left")
+            .groupBy("song", "artist", "length").agg(F.max("plays").alias("plays"), best)
+            .select("song", "artist", "length", "plays", "best.ids.song_id", "best.ids.artist_id",
+                    F.col("best.off").alias("seconds_off")))
+
+
 def artist_play_counts(fact_lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays and distinct listeners per artist of the upsert load's fact."""
     per_artist = (fact_lookup.filter(F.col("artist_id").isNotNull())

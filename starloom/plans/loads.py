@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.merge import insert_ignore, surrogate_id
+from starloom.operators.merge import new_rows, surrogate_id
 from starloom.operators.quality import (
     TableRules,
     constraint_violations,
@@ -164,26 +164,22 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
     _prepare(spark, namespace, location, UPSERT_TABLES, reset)
     songs_t, artists_t = _t(namespace, "songs"), _t(namespace, "artists")
 
-    # The whole catalogue first: new ids are inserted, existing ones kept.
-    catalog_merges = {
-        "songs": insert_ignore(spark.table(songs_t), star.dim_songs_first(catalog), ["song_id"], ["song_id"]),
-        "artists": insert_ignore(spark.table(artists_t), star.dim_artists_first(catalog), ["artist_id"],
-                                 ["artist_id"]),
+    # The whole catalogue first: new ids are appended, stored rows stay untouched.
+    additions = {
+        "songs": new_rows(spark.table(songs_t), star.dim_songs_first(catalog), ["song_id"], ["song_id"]),
+        "artists": new_rows(spark.table(artists_t), star.dim_artists_first(catalog), ["artist_id"], ["artist_id"]),
     }
-    _run_together(lambda n: load_replace(spark, catalog_merges[n], namespace, UPSERT_TABLES[n], reads_target=True),
-                  list(catalog_merges))
+    _run_together(lambda n: load_append(spark, additions[n], namespace, UPSERT_TABLES[n]), list(additions))
 
     staged = stage_events(log)
     # Users: existing names and gender stay; level follows the latest play.
     batch_users = star.users_first_last(plays(staged)).drop("first_order")
     # Time: only new start times.
     new_time = star.dim_time_plays(staged, "monday0")
-    log_merges = {
-        "user_state": upsert_users(spark.table(_t(namespace, "user_state")), batch_users),
-        "time": insert_ignore(spark.table(_t(namespace, "time")), new_time, ["start_time"], ["start_time"]),
-    }
-    _run_together(lambda n: load_replace(spark, log_merges[n], namespace, UPSERT_TABLES[n], reads_target=True),
-                  list(log_merges))
+    load_append(spark, new_rows(spark.table(_t(namespace, "time")), new_time, ["start_time"], ["start_time"]),
+                namespace, UPSERT_TABLES["time"])
+    load_replace(spark, upsert_users(spark.table(_t(namespace, "user_state")), batch_users), namespace,
+                 UPSERT_TABLES["user_state"], reads_target=True)
     load_replace(spark, spark.table(_t(namespace, "user_state")).select(*star.USER_COLUMNS), namespace,
                  UPSERT_TABLES["users"])
     # Fact: every play, looked up in the merged dimensions, ids continuing.

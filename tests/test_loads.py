@@ -34,7 +34,10 @@ def test_upsert_rerun_appends_fact_and_keeps_dimensions(spark, small, workdir):
     n = first.count()
     dims = {t: sorted(map(tuple, spark.table(f"{ns}.{t}").collect()), key=repr)
             for t in ("songs", "artists", "users", "time")}
+    files = {t: set(spark.table(f"{ns}.{t}").inputFiles()) for t in ("songs", "artists", "time")}
     again = loads.load_star_upsert(spark, catalog, log, ns, workdir)
+    for t, before in files.items():
+        assert before <= set(spark.table(f"{ns}.{t}").inputFiles()), t
     ids = sorted(r.songplay_id for r in again.select("songplay_id").collect())
     assert ids == list(range(1, 2 * n + 1))
     for t, rows in dims.items():
