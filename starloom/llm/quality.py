@@ -13,6 +13,8 @@ corpus both models are equal, every score is 0 and only the base rules reject.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ def ngram_buckets(tokens: Column, buckets: int = BUCKETS) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log ratio of trusted to raw frequency, for each of ``buckets`` buckets.
 
-    Both corpora are counted whole, with one added to every bucket. What
+    Both corpora are counted whole. The raw one gets one more n-gram in every
+    bucket, the trusted one as many in all, spread as in the raw corpus: a small
+    trusted corpus then moves scores towards 0, not below the threshold. What
     reaches the driver is one row per bucket, whatever the corpora's size.
     """
     ids = stored(trusted.where("doc_id is not null").select(F.col("doc_id").alias("id")).distinct(), "trusted")
@@ -55,10 +59,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     smooth = counts.join(docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")),
                          "bucket", "right").na.fill(0).orderBy("bucket").collect()
     good, raw = (sum(r[c] for r in smooth) for c in ("good", "raw"))
-    if not good:
-        return [0.0] * buckets
-    from math import log
-    return [log((r["good"] + 1) / (good + buckets)) - log((r["raw"] + 1) / (raw + buckets)) for r in smooth]
+    shares = [(r["raw"] + 1) / (raw + buckets) for r in smooth]
+    return [log((r["good"] / share + buckets) / (good + buckets)) for r, share in zip(smooth, shares)]
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
