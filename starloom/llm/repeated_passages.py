@@ -159,7 +159,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD
     """Stretches covered by repeated windows in ``docs`` (key, text): key, start, end."""
     runs = stored(docs.mapInPandas(_runs(length), "key long, start int, n int, name long, span long, weight int"), "runs")
     names = stored(runs.groupBy("name").agg(F.sum("weight").alias("uses")).where("uses > 1").select("name"), "names")
-    shared = stored(runs.join(names, "name").drop("weight"), "shared-runs")
+    shared = stored(runs.join(names.hint("merge"), "name").drop("weight"), "shared-runs")
     classes = stored(shared.groupBy("name", "span").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")), "classes")
     copied = classes.where("copies > 1").select("name", "span")
@@ -208,7 +208,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> Da
     spans = stored(found.groupBy("key", "start").agg(F.max("end").alias("end")).groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).select(
         "key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "spans")
-    return keyed.join(small(spans, 8 * F.size("starts") + 50), "key", "left").select("doc_id", "text", "starts", "ends").mapInPandas(
+    # The spans grow with the texts, so both sides are shuffled at every size.
+    return keyed.join(spans.hint("merge"), "key", "left").select("doc_id", "text", "starts", "ends").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
