@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.merge import pick_per_key, upsert_rows
 from starloom.operators.relational import key_lookup
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, scratch_path
 from starloom.sources.catalog import BUCKETS, ensure_namespace
 from starloom.sources.files import FILE_LINE_ORDER, scan_csv_folder
 from starloom.sources.schemas import EVENT_CSV_TEXT_SCHEMA
 from starloom.sources.sinks import write_csv_quoted, write_query_table
+from starloom.sources.tables import EVENT_CSV_LINES, LOOKUP_REQUESTS, read_table
 
 EXTRACT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                    "location", "sessionId", "song", "userId"]
@@ -108,6 +109,16 @@ QUERY_TABLES = {
 }
 
 
+# What a request for each table gives, and the columns of an answer.
+REQUEST_KEYS = {
+    "play_at_session_item": ("session_id", "item_in_session"),
+    "session_playlist": ("user_id", "session_id"),
+    "song_listeners": ("song",),
+}
+ANSWER_TYPES = {"artist": "string", "song": "string", "length": "float", "first_name": "string",
+                "last_name": "string"}
+
+
 def build_event_query_tables(spark: SparkSession, event_root: str, extract_path: str, namespace: str,
                              location: str, reset: bool = False, buckets: int | None = None) -> tuple[DataFrame, int]:
     """Consolidate the CSV exports under ``event_root`` (any depth) into one
@@ -143,6 +154,41 @@ def lookup(spark: SparkSession, namespace: str, name: str, **key_values) -> Data
     return key_lookup(spark.table(f"{namespace}.{name}"), key_values, list(clustering))
 
 
+def answer_requests(spark: SparkSession, namespace: str, requests: DataFrame) -> DataFrame:
+    """Answer ``requests`` (request_id, lookup and key columns) from the stored
+    lookup tables.
+
+    Each request is answered by the table its ``lookup`` names; ``position``
+    numbers its rows from 1 in clustering order. Rows are numbered once per
+    stored key, not per request, so requests that repeat a key cost only their
+    output. Requests with a null in their key, or for an unknown table, give no row.
+    """
+    answers = None
+    for name, keys in REQUEST_KEYS.items():
+        table = spark.table(f"{namespace}.{name}")
+        asked = requests.filter(F.col("lookup") == name).select("request_id", *keys)
+        wanted = table.join(asked.select(*keys).distinct(), list(keys), "left_semi")
+        order = Window.partitionBy(*keys).orderBy(*QUERY_TABLES[name][3])
+        numbered = wanted.withColumn("position", F.row_number().over(order))
+        rows = asked.join(numbered, list(keys))
+        own = set(table.columns) - set(keys)
+        found = rows.select("request_id", "position", *[
+            (F.col(c) if c in own else F.lit(None)).cast(t).alias(c) for c, t in ANSWER_TYPES.items()])
+        answers = found if answers is None else answers.unionByName(found)
+    return answers
+
+
+def lookup_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the three lookup tables, then answer the batch of requests from them."""
+    path = scratch_path(spark, "lookup-answers")
+    namespace = "lookup_answers_" + path.rsplit("-", 1)[-1]
+    ensure_namespace(spark, namespace, path)
+    extract = event_extract_with_order(read_table(spark, root, EVENT_CSV_LINES))
+    for name, (builder, _, partition, clustering) in QUERY_TABLES.items():
+        write_query_table(builder(extract), f"{namespace}.{name}", partition, clustering, buckets=BUCKETS)
+    return answer_requests(spark, namespace, read_table(spark, root, LOOKUP_REQUESTS))
+
+
 def drop_query_tables(spark: SparkSession, namespace: str) -> None:
     """Drop the three lookup tables."""
     for name in QUERY_TABLES:

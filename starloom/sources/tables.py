@@ -13,6 +13,7 @@ from starloom.session import use_job_settings
 SONG_CATALOG = "song_catalog"
 LISTEN_LOG = "listen_log"
 EVENT_CSV_LINES = "event_csv_lines"
+LOOKUP_REQUESTS = "lookup_requests"
 TWEET_ARCHIVE = "tweet_archive"
 IMAGE_PREDICTIONS = "image_predictions"
 TWEET_ENGAGEMENT = "tweet_engagement"

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from starloom import jobs
-from starloom.plans import loads
+from starloom.plans import loads, lookups
 from starloom.plans.sql import available, result_sql
 from tests.compare import compare
 
@@ -49,3 +49,10 @@ def test_every_sql_file_expands():
     for name in names:
         sql = result_sql(name)
         assert not [n for n in names if "{" + n + "}" in sql], name
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lookup_answers_match_result_sql(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    problem = compare(lookups.lookup_answers(spark, root), root, result_sql("lookup_answers"))
+    assert problem is None, problem
