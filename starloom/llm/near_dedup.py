@@ -3,7 +3,8 @@
 Documents are sets of five-word shingles. In each of several independent trees,
 documents that share a node's chosen minwise token go to the same child; nodes
 keep branching until they are small, and small nodes are compared exhaustively
-on full sets. Similar documents share most minwise tokens, so they meet in at
+on full sets. Nodes that branching no longer makes smaller are compared in small
+blocks: first around a few pivots, then across the components that are left. Similar documents share most minwise tokens, so they meet in at
 least one tree with a probability that grows with the number of trees.
 
 Two things keep large groups of copies cheap without losing links: documents
@@ -33,6 +34,8 @@ PERCENT = 85
 BATCHES = (2, 6)
 TOKENS = 32
 SMALL_NODE = 1000
+# Members of a node that stays large with which all others are compared first.
+PIVOTS = 8
 # Sets this similar agree on fewer of their tokens about once in 10**8 pairs.
 AGREEING = 14
 
@@ -138,29 +141,76 @@ def _links(percent: int):
     return links
 
 
-def _leaves(members: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Branch ``members`` (node, id, component) until all nodes are small.
+def _leaves(members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Branch ``members`` (node, id, component) until all nodes are small or stop shrinking.
 
     A node that holds one component only is done. A large node follows one of
     its seeded token positions, now and then two, so that similar documents
-    stay together in about as many children as they had parents.
+    stay together in about as many children as they had parents. A child that
+    keeps most of its parent would only be repeated by further branching; such
+    nodes are the second result.
     """
-    leaves = None
+    leaves = crowded = None
+    members = members.withColumn("parent", F.lit(2**50))
     while True:
         sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                             F.max("component").alias("high"))
         open_nodes = stored(sizes.where("low <> high").select("node", "n"), "nodes")
         rows = stored(members.join(open_nodes, "node"), "members")
-        small = rows.where(F.col("n") <= SMALL_NODE).drop("n")
-        leaves = small if leaves is None else leaves.unionByName(small)
+        done = rows.where(F.col("n") <= SMALL_NODE).select("node", "id", "component")
         large = rows.where(F.col("n") > SMALL_NODE)
+        shrinks = 100 * F.col("n") < PERCENT * F.col("parent")
+        stuck = large.where(~shrinks).select("node", "id", "component", "n")
+        leaves = done if leaves is None else leaves.unionByName(done)
+        crowded = stuck if crowded is None else crowded.unionByName(stuck)
+        large = large.where(shrinks)
         if large.isEmpty():
-            return leaves
+            return leaves, crowded
         draw = F.pmod(F.xxhash64("node"), F.lit(100 * TOKENS * TOKENS))
         first, second = (draw % TOKENS).cast("int"), (F.floor(draw / TOKENS) % TOKENS).cast("int")
         paths = F.when(draw >= PERCENT * TOKENS * TOKENS, F.array(first, second)).otherwise(F.array(first))
         members = large.join(tokens, "id").withColumn("path", F.explode(F.array_distinct(paths))).select(
-            F.xxhash64("node", "path", F.get("tokens", F.col("path"))).alias("node"), "id", "component")
+            F.xxhash64("node", "path", F.get("tokens", F.col("path"))).alias("node"), "id", "component",
+            F.col("n").alias("parent"))
+
+
+def _around_pivots(crowded: DataFrame) -> DataFrame:
+    """Deal each node (node, id, component, n) into small ones that all hold the same few members.
+
+    Copies of one text then become one component in a single pass.
+    """
+    parts = F.ceil(F.col("n") / SMALL_NODE)
+    part = lambda number: F.xxhash64("node", number).alias("node")
+    dealt = crowded.select(part(F.pmod(F.xxhash64("id"), parts)), "id", "component")
+    pivots = crowded.groupBy("node", "n").agg(F.array(*[
+        F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(k))) for k in range(PIVOTS)]).alias("pivots"))
+    spread = pivots.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(
+        part(F.col("part")), F.explode("pivots").alias("pivot"))
+    return dealt.union(spread.select("node", "pivot.id", "pivot.component")).distinct()
+
+
+def _across_components(crowded: DataFrame) -> DataFrame:
+    """Small nodes in which any two members of a node meet that are in different components.
+
+    Large components have blocks of their own, which need not meet each other.
+    """
+    half = max(1, SMALL_NODE // 2)
+    counts = crowded.groupBy("node", "component").count().withColumn(
+        "own", F.when(F.col("count") >= half, F.col("component")))
+    parts = stored(counts.groupBy("node", "own").agg(F.ceil(F.sum("count") / half).alias("parts")), "parts")
+    block = lambda number: F.xxhash64(F.col("own").isNull(), "own", number)
+    placed = crowded.join(counts.drop("count"), ["node", "component"]).join(
+        parts.withColumnsRenamed({"node": "in", "own": "of"}),
+        (F.col("node") == F.col("in")) & F.col("own").eqNullSafe(F.col("of"))).select(
+        "node", block(F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block"), "id", "component")
+    blocks = parts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "node", "own", block(F.col("part")).alias("block"))
+    others = blocks.select("node", F.col("own").alias("other_own"), F.col("block").alias("other"))
+    meetings = blocks.join(others, "node").where(
+        (F.col("block") <= F.col("other")) & ~F.coalesce(F.col("own") == F.col("other_own"), F.lit(False))).select(
+        "node", F.xxhash64("node", "block", "other").alias("meeting"),
+        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return placed.join(meetings, ["node", "block"]).select(F.col("meeting").alias("node"), "id", "component")
 
 
 def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -184,20 +234,28 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     trees = stored(trees.join(shared, "node", "left_semi"), "trees")
     meeting = stored(trees.select("id").distinct(), "meeting")
 
-    found = meeting.select("id", F.col("id").alias("component"))
-    grown = 0
-    for batch in BATCHES:
-        members = trees.where(F.col("tree").between(grown, grown + batch - 1)).select("node", "id").join(found, "id")
-        leaves = _leaves(members.select("node", "id", "component"), tokens)
-        close = stored(leaves.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
+    def merged(found: DataFrame, nodes: DataFrame) -> DataFrame:
+        """``found`` after all members of small ``nodes`` were compared."""
+        close = stored(nodes.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
             _by_node(_select, ["node", "id", "component"]), "node long, id long, component long"), "close")
         ids = stored(close.select("id").distinct(), "ids")
         sets = docs.join(small(ids), docs.doc_id == ids.id, "left_semi").mapInPandas(_sets, "id long, shingles binary")
         links = stored(close.join(sets, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
             _by_node(_links(percent), ["a", "b"]), "a long, b long"), "links")
-        merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
-        found = stored(found.join(merged, "component", "left").select(
+        joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
+        return stored(found.join(joined, "component", "left").select(
             "id", F.coalesce("to", "component").alias("component")), "components")
+
+    found = meeting.select("id", F.col("id").alias("component"))
+    grown = 0
+    for batch in BATCHES:
+        members = trees.where(F.col("tree").between(grown, grown + batch - 1)).select("node", "id").join(found, "id")
+        leaves, crowded = _leaves(members.select("node", "id", "component"), tokens)
+        if crowded.isEmpty():
+            found = merged(found, leaves)
+        else:
+            found = merged(found, leaves.unionByName(_around_pivots(crowded)))
+            found = merged(found, _across_components(crowded.drop("component").join(found, "id")))
         grown += batch
 
     groups = stored(alike.join(found, "id", "left").select(*keys, F.coalesce("component", "id").alias("found")), "groups")

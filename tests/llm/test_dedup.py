@@ -7,10 +7,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starloom.llm import near_dedup
 from starloom.llm.exact_dedup import drop_copies, mark_copies
 from starloom.llm.near_dedup import drop_near_copies, near_copies
 from starloom.llm.repeated_passages import cut_repeats
 
+from .conftest import prose
+
 
 def plain(text):
     return re.sub(r"[ \t-\r]", "", text or "")
@@ -60,6 +63,18 @@ def test_near_copies(docs, texts):
     assert drop_near_copies(docs).count() == len(set(component))
 
 
+def test_large_family_of_copies_ends(spark, monkeypatch):
+    # Made-up pages: one-word edits of a long one, two versions ever further from it, and one that is too far.
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 20)
+    page = prose(1, 2000).split()
+    edit = lambda words, lo, hi, tag: [*words[:lo], *(f"{tag}{i}" for i in range(lo, hi)), *words[hi:]]
+    texts = [edit(page, 10 * i, 10 * i + 1, "one") for i in range(90)]
+    texts += [edit(page, 1000, 1150, "far"), edit(page, 1000, 1300, "far"), edit(page, 0, 1000, "other")]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_copies(docs).collect()}
+    assert found == {i: 92 if i == 92 else 0 for i in range(93)}
+
+
 def covered(texts, length):
     seen = Counter()
     data = [(t or "").encode() for t in texts]
