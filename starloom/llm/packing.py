@@ -23,8 +23,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starloom.llm.storage import documents, stored
 
@@ -32,6 +34,8 @@ LENGTH = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.tiktoken"
 BLOCK = 2000
+# Token ids that a task gathers before it hands them on.
+HELD = 1 << 19
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 4
@@ -62,21 +66,33 @@ def cut_lengths(n: int, length: int = LENGTH) -> list[int]:
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
-    """Pieces of every row of ``docs`` (doc_id, text): doc_id, piece, start, length, ids_crc32."""
+    """Pieces of every row of ``docs`` (doc_id, text) with their token ids: doc_id, piece, start, length, ids."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        doc, piece, start, n = zip(*rows)
+        ends = pa.array(np.cumsum([0, *n]), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(n, pa.int64()),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))], ["doc_id", "piece", "start", "length", "ids"])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids, start = np.append(encode(text, tokenizer), np.uint32(end_id)).astype("<u4"), 0
+            rows, held, size = [], [], 0
+            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids, start = np.append(encode(text.as_py(), tokenizer), np.uint32(end_id)).astype(np.int32), 0
                 for k, n in enumerate(cut_lengths(len(ids), length)):
-                    rows.append((doc, k, start, n, zlib.crc32(ids[start:start + n].tobytes())))
+                    rows.append((doc.as_py(), k, start, n))
                     start += n
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+                held.append(ids)
+                size += len(ids)
+                if size >= HELD:
+                    yield table(rows, held)
+                    rows, held, size = [], [], 0
+            if rows:
+                yield table(rows, held)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        pieces, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 class Packing:
@@ -150,7 +166,7 @@ def _epoch(length: int, number: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                elites = [[list(map(int, b)) for b in e] for e in row.elites]
+                elites = [[list(map(int, b)) for b in e] for e in getattr(row, "elites", ())]
                 best = evolve([int(n) for n in row.sizes], length, elites,
                               seed=(row.block * EPOCHS + number) * ISLANDS + row.island)
                 yield pd.DataFrame({"block": [row.block], "island": [row.island], "bins": [best]})
@@ -159,7 +175,11 @@ def _epoch(length: int, number: int):
 
 
 def pack_pieces(pieces: DataFrame, length: int = LENGTH, block: int = BLOCK) -> DataFrame:
-    """Add sequence_id and offset to every row of ``pieces`` (with a ``length``)."""
+    """Add sequence_id and offset to every row of ``pieces`` (with a ``length``).
+
+    Only row numbers and lengths go through the search for a packing; all other
+    columns are joined to the places it finds.
+    """
     columns = pieces.columns
     numbered = stored(pieces.withColumn("__row", F.monotonically_increasing_id()), "pieces")
     full = numbered.where(F.col("length") >= length).select(
@@ -167,14 +187,14 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, block: int = BLOCK) ->
     short = numbered.where(F.col("length") < length)
     blocks = stored(
         short.groupBy(F.pmod(F.xxhash64("__row"), F.lit(short.count() // block + 1)).alias("block")).agg(
-            F.sort_array(F.collect_list(F.struct("__row", *columns))).alias("items")), "blocks")
+            F.sort_array(F.collect_list(F.struct("__row", "length"))).alias("items")), "blocks")
     islands = blocks.select("block", F.col("items")["length"].cast("array<int>").alias("sizes"),
                             F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"))
-    elites = islands.select("block", F.array().cast("array<array<array<int>>>").alias("elites")).distinct()
+    given = islands
     for number in range(EPOCHS):
-        best = stored(islands.join(elites, "block").repartition("block", "island").mapInPandas(
+        best = stored(given.repartition("block", "island").mapInPandas(
             _epoch(length, number), "block long, island int, bins array<array<int>>"), "islands")
-        elites = best.groupBy("block").agg(F.collect_list("bins").alias("elites"))
+        given = islands.join(best.groupBy("block").agg(F.collect_list("bins").alias("elites")), "block")
     winner = best.groupBy("block").agg(F.min_by("bins", F.struct(F.size("bins"), "island")).alias("bins"))
     placed = winner.join(blocks, "block").select(
         "block", "items", F.posexplode("bins").alias("bin", "members")).select(
@@ -183,12 +203,15 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, block: int = BLOCK) ->
         F.slice("members", 1, i), F.lit(0).cast("long"), lambda acc, x: acc + x["length"]))
     spread = placed.select((F.col("block") * (1 << 20) + F.col("bin")).alias("sequence_id"),
                            F.explode(F.arrays_zip(F.col("members"), ends.alias("offset"))).alias("m"))
-    packed = spread.select(*[F.col("m.members")[c].alias(c) for c in columns], "sequence_id", "m.offset")
+    places = spread.select(F.col("m.members")["__row"].alias("__row"), "sequence_id", "m.offset")
+    packed = short.join(places, "__row").select(*columns, "sequence_id", "offset")
     return full.unionByName(packed)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece with its place.
+    """Tokenise and pack ``docs``: one row per piece with its token ids and its place.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``.
 
     ``tokenizer`` is a file of byte-level BPE ranks that every executor can read;
     by default the one in the folder that TOKENIZER_DIR names.
@@ -197,6 +220,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     return pack_pieces(tokenised_pieces(docs, path, length), length)
 
 
+@F.pandas_udf(LongType())
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda piece: zlib.crc32(np.asarray(piece, dtype="<u4").tobytes()))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents."""
-    return pack_documents(documents(spark, root))
+    """Pack all documents; a checksum stands for the ids of each piece."""
+    return pack_documents(documents(spark, root)).select(
+        "doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

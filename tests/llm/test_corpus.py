@@ -74,7 +74,7 @@ def test_packing_round_trip(docs, texts, nothing):
         ids, at = np.append(packing.encode(t, path), 2).astype("<u4"), 0
         for k, r in enumerate(sorted(pieces[i], key=lambda r: r.piece)):
             assert (r.piece, r.start) == (k, at)
-            assert r.ids_crc32 == zlib.crc32(ids[at:at + r.length].tobytes())
+            assert r.ids == ids[at:at + r.length].tolist()
             assert k == 0 or r.length == packing.LENGTH
             at += r.length
         assert at == len(ids)
@@ -89,6 +89,13 @@ def test_packing_round_trip(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packed_documents_have_checksums_of_their_ids(spark, docs, workdir):
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    pieces = {(r.doc_id, r.piece): r.ids for r in packing.pack_documents(docs).collect()}
+    found = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.packed_documents(spark, workdir).collect()}
+    assert found == {k: zlib.crc32(np.array(ids, dtype="<u4").tobytes()) for k, ids in pieces.items()}
+
+
 def test_languages(spark, nothing):
     # Two invented languages with letters of their own.
     say = {"aa": lambda i: prose(i, 20), "bb": lambda i: prose(i, 20).translate(str.maketrans("abcdeiou", "zyxwvtsr"))}
