@@ -33,6 +33,8 @@ from starloom.llm.storage import documents, stored
 LENGTH = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.tiktoken"
+# The vocabulary's added token, which the rank file does not list.
+SPECIAL = {"<|endoftext|>": 50256}
 BLOCK = 2000
 # Token ids that a task gathers before it hands them on.
 HELD = 1 << 19
@@ -51,12 +53,12 @@ def _encoder(path: str):
 
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def encode(text: str | None, path: str) -> np.ndarray:
-    """Token ids of a text; the names of special tokens are ordinary text."""
-    return np.array(_encoder(path).encode_ordinary(text or ""), dtype="<u4")
+    """Token ids of a text; the name of a special token is that token."""
+    return np.array(_encoder(path).encode(text or "", allowed_special="all"), dtype="<u4")
 
 
 def cut_lengths(n: int, length: int = LENGTH) -> list[int]:

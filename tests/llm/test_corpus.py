@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starloom.llm import language_id, mixing, packing, pii, quality, tool_calls, warc
 
@@ -89,6 +90,14 @@ def test_packing_round_trip(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_special_tokens_in_texts():
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabulary = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n", "<|endoftext |>", "a  b"):
+        ids = packing.encode(text, os.path.join(folder, packing.TOKENIZER)).tolist()
+        assert ids == vocabulary.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_documents_have_checksums_of_their_ids(spark, docs, workdir):
     docs.write.parquet(f"{workdir}/documents.parquet")
     pieces = {(r.doc_id, r.piece): r.ids for r in packing.pack_documents(docs).collect()}
