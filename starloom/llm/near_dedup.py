@@ -19,6 +19,7 @@ is null unless they are linked to a document that has one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,6 @@ TOKENS = 32
 SMALL_NODE = 1000
 # Members of a node that stays large with which all others are compared first.
 PIVOTS = 8
-# Sets this similar agree on fewer of their tokens about once in 10**8 pairs.
-AGREEING = 14
 
 _SEEDS = np.random.default_rng(3).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FEATURES = "doc_id long, n_shingles long, set_key long, set_check long, tokens array<int>"
@@ -93,14 +92,24 @@ def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray
         first = near
 
 
-def promising(tokens: np.ndarray, component: np.ndarray) -> np.ndarray:
+def agreeing(percent: int) -> int:
+    """Tokens on which sets of this similarity agree, but for about one in 10**8 pairs."""
+    chance, least = 0.0, 0
+    while True:
+        chance += comb(TOKENS, least) * (percent / 100) ** least * (1 - percent / 100) ** (TOKENS - least)
+        if chance > 2e-8:
+            return least
+        least += 1
+
+
+def promising(tokens: np.ndarray, component: np.ndarray, least: int) -> np.ndarray:
     """Members of a node with a possibly similar member in another component."""
     if len(tokens) == 2:
-        return np.full(2, (tokens[0] == tokens[1]).sum() >= AGREEING)
+        return np.full(2, (tokens[0] == tokens[1]).sum() >= least)
     agree = np.zeros((len(tokens), len(tokens)), dtype=np.int8)
     for column in tokens.T:
         agree += column[:, None] == column
-    return ((agree >= AGREEING) & (component[:, None] != component)).any(axis=1)
+    return ((agree >= least) & (component[:, None] != component)).any(axis=1)
 
 
 def _by_node(visit, columns: list[str]):
@@ -125,9 +134,15 @@ def _by_node(visit, columns: list[str]):
     return run
 
 
-def _select(node: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-    keep = promising(np.stack(node["tokens"]), node["component"])
-    return node["node"][keep], node["id"][keep], node["component"][keep]
+def _select(percent: int):
+    """Members of a node that are worth comparing on full sets."""
+    least = agreeing(percent)
+
+    def select(node: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        keep = promising(np.stack(node["tokens"]), node["component"], least)
+        return node["node"][keep], node["id"][keep], node["component"][keep]
+
+    return select
 
 
 def _links(percent: int):
@@ -141,7 +156,7 @@ def _links(percent: int):
     return links
 
 
-def _leaves(members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _leaves(members: DataFrame, tokens: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Branch ``members`` (node, id, component) until all nodes are small or stop shrinking.
 
     A node that holds one component only is done. A large node follows one of
@@ -159,7 +174,7 @@ def _leaves(members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame
         rows = stored(members.join(open_nodes, "node"), "members")
         done = rows.where(F.col("n") <= SMALL_NODE).select("node", "id", "component")
         large = rows.where(F.col("n") > SMALL_NODE)
-        shrinks = 100 * F.col("n") < PERCENT * F.col("parent")
+        shrinks = 100 * F.col("n") < percent * F.col("parent")
         stuck = large.where(~shrinks).select("node", "id", "component", "n")
         leaves = done if leaves is None else leaves.unionByName(done)
         crowded = stuck if crowded is None else crowded.unionByName(stuck)
@@ -168,7 +183,7 @@ def _leaves(members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame
             return leaves, crowded
         draw = F.pmod(F.xxhash64("node"), F.lit(100 * TOKENS * TOKENS))
         first, second = (draw % TOKENS).cast("int"), (F.floor(draw / TOKENS) % TOKENS).cast("int")
-        paths = F.when(draw >= PERCENT * TOKENS * TOKENS, F.array(first, second)).otherwise(F.array(first))
+        paths = F.when(draw >= percent * TOKENS * TOKENS, F.array(first, second)).otherwise(F.array(first))
         members = large.join(tokens, "id").withColumn("path", F.explode(F.array_distinct(paths))).select(
             F.xxhash64("node", "path", F.get("tokens", F.col("path"))).alias("node"), "id", "component",
             F.col("n").alias("parent"))
@@ -237,7 +252,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def merged(found: DataFrame, nodes: DataFrame) -> DataFrame:
         """``found`` after all members of small ``nodes`` were compared."""
         close = stored(nodes.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
-            _by_node(_select, ["node", "id", "component"]), "node long, id long, component long"), "close")
+            _by_node(_select(percent), ["node", "id", "component"]), "node long, id long, component long"), "close")
         ids = stored(close.select("id").distinct(), "ids")
         sets = docs.join(small(ids), docs.doc_id == ids.id, "left_semi").mapInPandas(_sets, "id long, shingles binary")
         links = stored(close.join(sets, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
@@ -250,7 +265,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     grown = 0
     for batch in BATCHES:
         members = trees.where(F.col("tree").between(grown, grown + batch - 1)).select("node", "id").join(found, "id")
-        leaves, crowded = _leaves(members.select("node", "id", "component"), tokens)
+        leaves, crowded = _leaves(members.select("node", "id", "component"), tokens, percent)
         if crowded.isEmpty():
             found = merged(found, leaves)
         else:

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import near_dedup
 from starloom.llm.exact_dedup import drop_copies, mark_copies
 from starloom.llm.near_dedup import drop_near_copies, near_copies
@@ -75,6 +76,14 @@ def test_large_family_of_copies_ends(spark, monkeypatch):
     assert found == {i: 92 if i == 92 else 0 for i in range(93)}
 
 
+def test_training_data_has_no_copies_of_80_percent(spark):
+    page = prose(1, 1000).split()
+    texts = [" ".join([*page[:k], *(f"new{i}" for i in range(1000 - k))]) for k in (1000, 900, 700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [near_dedup.agreeing(p) for p in (80, 85)] == [11, 14]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def covered(texts, length):
     seen = Counter()
     data = [(t or "").encode() for t in texts]
