@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.quality import conflicting_ids
 from starloom.operators.relational import profile_columns, union_all
-from starloom.plans import activity, lookups, star, tweets
+from starloom.plans import activity, history, lookups, star, tweets
 from starloom.plans.staging import stage_events as _stage_events
 from starloom.sources.tables import (
     EVENT_CSV_LINES,
     IMAGE_PREDICTIONS,
     INPUT_TABLES,
     LISTEN_LOG,
+    LOG_FILE_ARRIVALS,
     SONG_CATALOG,
     TWEET_ARCHIVE,
     TWEET_ENGAGEMENT,
@@ -84,6 +85,21 @@ def dim_users_current(spark: SparkSession, root: str) -> DataFrame:
     return star.dim_users_current(_staged(spark, root))
 
 
+def dim_users_history(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension with history: one row per period of unchanged names, gender and level."""
+    return history.dim_users_history(_log(spark, root))
+
+
+def hourly_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each hourly run finds, in the order log files landed, and the totals after it."""
+    return history.run_history(_log(spark, root), read_table(spark, root, LOG_FILE_ARRIVALS))
+
+
+def play_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per day as logged and as each star load counts them."""
+    return history.play_load_reconciliation(_log(spark, root), _catalog(spark, root))
+
+
 def dim_time_plays(spark: SparkSession, root: str) -> DataFrame:
     """Time dimension of distinct play times, weekday Sunday=1 (lake load)."""
     return star.dim_time_plays(_staged(spark, root), "sunday1")

@@ -12,6 +12,7 @@ from starloom.session import use_job_settings
 
 SONG_CATALOG = "song_catalog"
 LISTEN_LOG = "listen_log"
+LOG_FILE_ARRIVALS = "log_file_arrivals"
 EVENT_CSV_LINES = "event_csv_lines"
 LOOKUP_REQUESTS = "lookup_requests"
 TWEET_ARCHIVE = "tweet_archive"

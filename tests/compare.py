@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from starloom.sources.tables import INPUT_TABLES, LOOKUP_REQUESTS
+from starloom.sources.tables import INPUT_TABLES, LOG_FILE_ARRIVALS, LOOKUP_REQUESTS
 
 
 def data_root(scale: str) -> str:
@@ -24,7 +24,7 @@ def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows (exact Python values) of ``sql`` over the tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*INPUT_TABLES, LOOKUP_REQUESTS):
+    for name in (*INPUT_TABLES, LOG_FILE_ARRIVALS, LOOKUP_REQUESTS):
         path = Path(root) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
