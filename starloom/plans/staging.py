@@ -7,7 +7,7 @@ units as the refresh load's staging tables store it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.scalar import (
@@ -31,12 +31,13 @@ STAGED_EVENT_COLUMNS = [
 EVENT_ORDER = ("ts", "sessionId", "itemInSession")
 
 
-def stage_events(log: DataFrame) -> DataFrame:
+def stage_events(log: DataFrame, **more: Column) -> DataFrame:
     """Typed events, one per logged row (repeats and late rows kept).
 
     userId becomes a bigint (null when empty or blank), NaN lengths and
     registrations become null, and start_time is ts as a UTC timestamp with
-    milliseconds. Other values are copied unchanged.
+    milliseconds. Other values are copied unchanged. ``more`` adds columns
+    computed from the raw row.
     """
     typed = {
         "length": nan_to_null("length").alias("length"),
@@ -45,7 +46,8 @@ def stage_events(log: DataFrame) -> DataFrame:
         "start_time": epoch_ms_to_timestamp("ts").alias("start_time"),
         "sessionId": F.col("sessionId").cast("bigint").alias("sessionId"),
     }
-    return log.select(*[typed.get(c, F.col(c)) for c in STAGED_EVENT_COLUMNS])
+    return log.select(*[typed.get(c, F.col(c)) for c in STAGED_EVENT_COLUMNS],
+                      *[column.alias(name) for name, column in more.items()])
 
 
 def plays(staged: DataFrame) -> DataFrame:

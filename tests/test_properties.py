@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from starloom.operators.relational import join_lookup_one
 from starloom.plans import star
 from starloom.plans.staging import stage_events
-from starloom.streaming.jobs import merge_user_state
+from starloom.streaming.user_state import merge_user_state
 from tests.rows import log_rows, play
 
 DAY = 1543622400000

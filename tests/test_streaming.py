@@ -8,7 +8,8 @@ import os
 from starloom.plans import star
 from starloom.plans.staging import stage_events
 from starloom.sources.schemas import LOG_COLUMNS
-from starloom.streaming.jobs import run_fact_stream, run_staging_stream, run_user_stream
+from starloom.streaming.jobs import read_users, run_fact_stream, run_staging_stream, run_user_stream
+from starloom.streaming.user_state import add_changes, live_files
 from tests.rows import catalog_rows, log_rows, play, song
 
 DAY = 1543622400000
@@ -67,7 +68,7 @@ def test_staging_stream_writes_each_event_once(spark, workdir):
 
 
 def test_user_merge_breaks_ties_like_the_batch_rule(spark):
-    from starloom.streaming.jobs import merge_user_state
+    from starloom.streaming.user_state import merge_user_state
     # The same last event delivered twice with different levels, in two batches.
     a = [play(DAY, "9", "T", "Art", 1.0, level="paid", firstName=None)]
     b = [play(DAY, "9", "T", "Art", 1.0, level="free", firstName="Zoe")]
@@ -97,3 +98,43 @@ def test_fact_stream_against_bucketed_match_keys(spark, workdir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_staging_stream_compares_raw_rows(spark, workdir):
+    # The same event but for the blank text of its missing user.
+    rows = [{"page": "Home", "ts": DAY, "sessionId": 1, "itemInSession": 0, "userId": user} for user in ("", " ")]
+    _write_files(f"{workdir}/in", [*rows, rows[0]], "day1")
+    args = (spark, f"{workdir}/in", f"{workdir}/events", f"{workdir}/ckpt", 1)
+    assert [r.userId for r in run_staging_stream(*args).collect()] == [None, None]
+    _write_files(f"{workdir}/in", [*rows, {**rows[0], "userId": "  "}], "day2")
+    assert run_staging_stream(*args).count() == 3
+
+
+def test_user_changes_touch_their_own_parts_only(spark, workdir):
+    root = f"{workdir}/users"
+
+    def batch(*events: dict):
+        add_changes(spark, root, star.users_first_last(star.plays(stage_events(log_rows(spark, *events)))), most=2)
+        return live_files(spark, root)
+
+    everyone = [play(DAY, str(u), "T", "Art", 1.0, firstName="Al") for u in range(200)]
+    before = batch(*everyone)
+    assert len({part for _, part, _ in before}) > 32
+    for k in (1, 2, 3):
+        files = batch(play(DAY + k, "7", "T", "Art", 1.0, firstName="Bo", level="paid"))
+        part = (set(files) - set(before)).pop()[1]
+        assert {f for f in files if f[1] != part} == {f for f in before if f[1] != part}
+        # The third file of the part caused a merge into one.
+        assert len([f for f in files if f[1] == part]) == {1: 2, 2: 1, 3: 2}[k]
+    users = {r.user_id: (r.first_name, r.level) for r in read_users(spark, root).collect()}
+    assert users == {u: ("Al", "paid" if u == 7 else "free") for u in range(200)}
+
+
+def test_users_survive_a_new_checkpoint(spark, workdir):
+    rows = _events()
+    _write_files(f"{workdir}/a", rows[:40], "first")
+    _write_files(f"{workdir}/b", rows[40:], "second")
+    run_user_stream(spark, f"{workdir}/a", f"{workdir}/users", f"{workdir}/ckpt-a", 1)
+    got = run_user_stream(spark, f"{workdir}/b", f"{workdir}/users", f"{workdir}/ckpt-b", 1)
+    want = star.dim_users_current(stage_events(log_rows(spark, *rows)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
