@@ -42,17 +42,26 @@ from starloom.plans.staging import (
     stage_events_whole_units,
     stage_songs_whole_units,
 )
-from starloom.session import partition_coalescing, scratch_path, use_job_settings
+from starloom.session import checkpoint_root, partition_coalescing, scratch_path, use_job_settings
 from starloom.sources.catalog import (
     TableSpec,
     ensure_namespace,
     load_append,
     load_dimension,
     load_replace,
+    replace_partitions,
     reset_tables,
     table_exists,
 )
-from starloom.sources.files import scan_glob, scan_recursive, scan_templated, stage_json_auto, stage_json_mapped
+from starloom.sources.files import (
+    list_files,
+    scan_files,
+    scan_glob,
+    scan_recursive,
+    scan_templated,
+    stage_json_auto,
+    stage_json_mapped,
+)
 from starloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA
 from starloom.sources.sinks import write_jdbc, write_partitioned
 from starloom.sources.tables import LISTEN_LOG, SONG_CATALOG, read_table
@@ -73,17 +82,20 @@ STAGED_SONGS_DDL = ("song_id STRING, num_songs INT, artist_id STRING, artist_lat
                     "artist_longitude DOUBLE, artist_location STRING, artist_name STRING, title STRING, "
                     "duration DOUBLE, year INT")
 
-# The upsert star keeps, beside users, each user's last play order, so a
-# replayed or late file never rolls a level back.
-USER_STATE_DDL = USERS_DDL + ", last_order STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: INT>"
+# The upsert star keeps each user's last play order, so a replayed or late file
+# never rolls a level back. Users lie in hash parts, of which a load rewrites
+# only those it has plays for; ``users`` is a view without these two columns.
+USER_STATE_DDL = USERS_DDL + ", last_order STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: INT>, part INT"
+USER_PARTS = 64
 
 UPSERT_TABLES = {
     "songplays": TableSpec("songplays", "songplay_id BIGINT, start_time BIGINT, " + FACT_DDL_TAIL, key="songplay_id"),
-    "users": TableSpec("users", USERS_DDL, key="user_id"),
-    "user_state": TableSpec("user_state", USER_STATE_DDL, key="user_id"),
+    "user_state": TableSpec("user_state", USER_STATE_DDL, partition_by=("part",), key="user_id"),
     "songs": TableSpec("songs", SONGS_DDL, key="song_id"),
     "artists": TableSpec("artists", ARTISTS_DDL, key="artist_id"),
     "time": TableSpec("time", TIME_DDL, key="start_time"),
+    # Files that a load has begun, with the first fact id that was free then.
+    "loaded_files": TableSpec("loaded_files", "path STRING, first_id BIGINT"),
 }
 
 WAREHOUSE_TABLES = {
@@ -156,12 +168,15 @@ def stage_log_files(spark: SparkSession, log_root: str, namespace: str, location
 # ---------------------------------------------------------- upsert load
 
 def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, location: str,
-                     reset: bool = False) -> DataFrame:
+                     reset: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Merge the catalogue, then the log, into the upsert star; returns the
     songplays table. Rerunning over new files appends their facts; replaying
-    a file repeats its fact rows but leaves the dimensions unchanged."""
+    a file repeats its fact rows but leaves the dimensions unchanged.
+    ``files`` (path) are recorded as loaded."""
     use_job_settings(spark)
     _prepare(spark, namespace, location, UPSERT_TABLES, reset)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {_t(namespace, 'users')} AS "
+              f"SELECT {', '.join(star.USER_COLUMNS)} FROM {_t(namespace, 'user_state')}")
     songs_t, artists_t = _t(namespace, "songs"), _t(namespace, "artists")
 
     # The whole catalogue first: new ids are appended, stored rows stay untouched.
@@ -178,18 +193,32 @@ def load_star_upsert(spark: SparkSession, catalog: DataFrame, log: DataFrame, na
     new_time = star.dim_time_plays(staged, "monday0")
     load_append(spark, new_rows(spark.table(_t(namespace, "time")), new_time, ["start_time"], ["start_time"]),
                 namespace, UPSERT_TABLES["time"])
-    load_replace(spark, upsert_users(spark.table(_t(namespace, "user_state")), batch_users), namespace,
-                 UPSERT_TABLES["user_state"], reads_target=True)
-    load_replace(spark, spark.table(_t(namespace, "user_state")).select(*star.USER_COLUMNS), namespace,
-                 UPSERT_TABLES["users"])
+    merge_users(spark, batch_users, namespace)
     # Fact: every play, looked up in the merged dimensions, ids continuing.
     fact_t = _t(namespace, "songplays")
     first_id = _next_id(spark, fact_t, 1)
     fact = star.fact_plays_lookup_dims(staged, spark.table(songs_t), spark.table(artists_t), first_id)
+    if files is not None:
+        load_append(spark, files.select("path", F.lit(first_id)), namespace, UPSERT_TABLES["loaded_files"])
     load_append(spark, fact, namespace, UPSERT_TABLES["songplays"])
+    if files is not None:
+        load_append(spark, files.select("path", F.lit(0)), namespace, UPSERT_TABLES["loaded_files"])
     return spark.table(fact_t)
 
 
+def merge_users(spark: SparkSession, batch: DataFrame, namespace: str) -> None:
+    """Merge a batch's users into the hash parts they belong to."""
+    checkpoint_root(spark)
+    spec = UPSERT_TABLES["user_state"]
+    part = F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int")
+    batch = batch.withColumn("part", part).checkpoint(eager=True)
+    touched = [r.part for r in batch.select("part").distinct().collect()]
+    if touched:
+        state = spark.table(_t(namespace, spec.name)).where(F.col("part").isin(touched))
+        merged = upsert_users(state.drop("part"), batch.drop("part")).withColumn("part", part)
+        replace_partitions(spark, merged, namespace, spec)
+
+
 def upsert_users(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Users upsert over (user_id, names, gender, level, last_order): a known
     user keeps first name, last name and gender (first write wins); the
@@ -219,6 +248,34 @@ def load_star_upsert_from_files(spark: SparkSession, song_root: str, log_root: s
                             namespace, location, reset)
 
 
+def load_new_files(spark: SparkSession, song_root: str, log_root: str, namespace: str, location: str) -> DataFrame:
+    """The upsert load over the catalogue and log files that no run has loaded yet.
+
+    A file counts as loaded once its run is finished, or once fact ids from
+    that run on exist: a run that stopped before it appended its facts is
+    repeated, one that stopped after is not. One run at a time.
+    """
+    use_job_settings(spark)
+    _prepare(spark, namespace, location, UPSERT_TABLES, False)
+    free = _next_id(spark, _t(namespace, "songplays"), 1)
+    loaded = spark.table(_t(namespace, "loaded_files")).where(F.col("first_id") < free)
+    found = {root: [r.path for r in list_files(spark, root).join(loaded, "path", "left_anti").collect()]
+             for root in (song_root, log_root)}
+    paths = [(path,) for names in found.values() for path in names]
+    return load_star_upsert(spark, scan_files(spark, found[song_root], SONG_SCHEMA),
+                            scan_files(spark, found[log_root], LOG_SCHEMA), namespace, location,
+                            files=spark.createDataFrame(paths, "path STRING"))
+
+
+def stored_rows(tables: Mapping[str, DataFrame], ddl: str) -> DataFrame:
+    """All rows of ``tables`` in one frame with the columns of ``ddl``, after
+    the table's name; columns a table lacks are null."""
+    fields = TableSpec("rows", ddl).schema().fields
+    return union_all([df.select(F.lit(name).alias("table_name"), *[
+        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+        for name, df in tables.items()])
+
+
 # ------------------------------------------------------- warehouse load
 
 def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, location: str,

@@ -8,7 +8,9 @@ The reports below all read that master table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.scalar import (
@@ -138,6 +140,50 @@ def build_tweet_master_files(spark: SparkSession, archive_csv: str, predictions_
     return master
 
 
+def _has_label(labels: tuple[str, ...], test: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.greatest(*[F.coalesce(test(F.col(p)), F.lit(False)) for p in labels]), F.lit(False))
+
+
+def cleaning_audit(archive: DataFrame, predictions: DataFrame, master: DataFrame) -> DataFrame:
+    """How many rows show each known quality issue, in the raw tables and in
+    the master table made of them: issue, before, after.
+
+    Retweets and replies leave no trace in the master, so its rows are looked
+    up in the archive. Group ratings and missing URLs may remain.
+    """
+    is_retweet, is_reply = (F.col(c).isNotNull() for c in ("retweeted_status_id", "in_reply_to_status_id"))
+    tweet_issues = {
+        "name_none": F.col("name") == UNSET,
+        "denominator_not_10": F.col("rating_denominator") != 10,
+        "missing_url": F.coalesce(F.col("expanded_urls"), F.lit("")) == "",
+    }
+    labels = ("p1", "p2", "p3")
+    label_issues = {
+        "lower_case_label": _has_label(labels, lambda p: (p == F.lower(p)) & (p != F.upper(p))),
+        "underscore_label": _has_label(labels, lambda p: p.contains("_")),
+    }
+    origin = archive.select("tweet_id", is_retweet.alias("retweet"), is_reply.alias("reply"))
+    origins = {"retweet": F.col("retweet"), "reply": F.col("reply")}
+
+    def counts(df: DataFrame, issues: dict[str, Column], column: str) -> DataFrame:
+        totals = df.agg(*[F.count_if(test).alias(name) for name, test in issues.items()])
+        return totals.unpivot([], list(issues), "issue", column)
+
+    before = counts(archive, {"retweet": is_retweet, "reply": is_reply, **tweet_issues}, "before").unionByName(
+        counts(predictions, label_issues, "before"))
+    after = counts(master.join(origin, "tweet_id", "left"), origins | tweet_issues | label_issues, "after")
+    return before.join(after, "issue").select("issue", "before", "after")
+
+
+def audit_tweet_files(spark: SparkSession, archive_csv: str, predictions_tsv: str, engagement_json: str,
+                      output_csv: str) -> DataFrame:
+    """Build the master CSV from the three raw files, then count the quality
+    issues in the files and in the CSV as it reads back."""
+    master = build_tweet_master_files(spark, archive_csv, predictions_tsv, engagement_json, output_csv)
+    archive, predictions, _ = read_tweet_inputs(spark, archive_csv, predictions_tsv, engagement_json)
+    return cleaning_audit(archive, predictions, scan_csv(spark, output_csv, master.schema, multiline=True))
+
+
 # ------------------------------------------------------------------ reports
 
 def best_prediction_counts(master: DataFrame) -> DataFrame:

@@ -81,14 +81,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting for the jobs run inside the block; the previous one
+    returns after it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 @contextmanager
 def partition_coalescing(spark: SparkSession, enabled: bool) -> Iterator[None]:
     """Switch adaptive coalescing of small shuffle partitions on or off for
     the jobs run inside the block, restoring the previous setting after."""
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "true" if enabled else "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true" if enabled else "false"):
         yield
-    finally:
-        spark.conf.set(key, previous)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from starloom.plans import loads, star
 from starloom.plans.lookups import build_event_query_tables, drop_query_tables, lookup
 from starloom.plans.staging import stage_events
 from starloom.sources.catalog import TableSpec, create_table, ensure_namespace, load_append
+from starloom.sources.files import list_files
 from starloom.sources.tables import LISTEN_LOG, SONG_CATALOG, read_table
 from tests.rows import catalog_rows, log_rows, play, song
 
@@ -172,3 +175,45 @@ def test_bucketed_table_keeps_its_buckets(spark, workdir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert spark.table("kept_buckets.plays_kept").count() == 2000
+
+
+def _landed(path: str, rows: list[dict]) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(json.dumps(r) + "\n" for r in rows))
+
+
+def test_new_files_are_loaded_once(spark, workdir):
+    ns, day = _ns("upsert_files"), 1_609_459_200_000
+    args = (spark, f"{workdir}/songs", f"{workdir}/logs", ns, workdir)
+    _landed(f"{workdir}/songs/A/a.json", [song("S1", "T", "A1", "Art", 1.0)])
+    _landed(f"{workdir}/logs/2021/one.json", [play(day + u, str(u), "T", "Art", 1.0, firstName="Al", level="free") for u in range(90)])
+    assert loads.load_new_files(*args).count() == 90
+    assert loads.load_new_files(*args).count() == 90
+
+    # A later file touches one listener: the other parts of the users keep their files.
+    before = {r[0] for r in spark.table(f"{ns}.user_state").select("_metadata.file_path").distinct().collect()}
+    _landed(f"{workdir}/logs/2021/two.json", [play(day - 5, "3", "T", "Art", 1.0, firstName="Bo", level="paid"),
+                                              play(day + 500, "3", "U", "Art", 1.0, firstName="Bo", level="paid")])
+    fact = loads.load_new_files(*args)
+    assert sorted(r.songplay_id for r in fact.collect()) == list(range(1, 93))
+    after = {r[0] for r in spark.table(f"{ns}.user_state").select("_metadata.file_path").distinct().collect()}
+    assert len(before) > 30 and len(before - after) == len(after - before) == 1
+    user = spark.table(f"{ns}.users").where("user_id = 3").first()
+    assert (user.first_name, user.level) == ("Al", "paid")
+
+    # A run that stopped before its facts were written is repeated.
+    _landed(f"{workdir}/logs/2021/three.json", [play(day, "5", "T", "Art", 1.0)])
+    path = list_files(spark, f"{workdir}/logs").where("path like '%three.json'")
+    load_append(spark, path.selectExpr("path", "93L"), ns, loads.UPSERT_TABLES["loaded_files"])
+    assert loads.load_new_files(*args).count() == 93
+    assert loads.load_new_files(*args).count() == 93
+
+
+def test_dimensions_are_replaced_or_appended_by_flag(spark, small, workdir):
+    catalog, log = small
+    ns = _ns("refresh_flags")
+    loads.refresh_star(spark, catalog, log, ns, workdir)
+    once = {n: spark.table(f"{ns}.{n}").count() for n in ("users", "songs")}
+    loads.refresh_star(spark, catalog, log, ns, workdir, {"users": False})
+    assert spark.table(f"{ns}.users").count() == 2 * once["users"]
+    assert spark.table(f"{ns}.songs").count() == once["songs"]
