@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import stored
+from starloom.llm.storage import small, stored
 from starloom.session import scratch_path
 
 MAGIC = "WARC/1.0\r\n"
@@ -95,34 +95,44 @@ def _reachable(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all archives in ``path``: file, at, header fields and payload."""
-    lines = spark.read.text(path, lineSep=MAGIC)
-    pieces = stored(lines.select(
+    """Records of all archives in ``path``: file, header fields and payload.
+
+    The archives are read twice. The first pass keeps only offsets, lengths and
+    hashes of what lies between two magics. In the second, a piece that is a whole
+    record is read where it lies; only pieces of records with a magic inside
+    them, and pieces that look like those, are brought together.
+    """
+    value = F.col("value")
+    lines = spark.read.text(path, lineSep=MAGIC).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), F.octet_length("value").alias("size"), "value"), "pieces")
-    before = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
+        F.xxhash64(value, F.octet_length(value)).alias("hash"), "value")
     length = len(MAGIC)
     head = F.octet_length(F.substring_index("value", GAP, 1))
-    content = _header(F.col("value"), "Content-Length").try_cast("long")
-    sized = pieces.select("file", "block", "line", "size", (length + head + 2 * len(GAP) + content).alias("whole"))
-    placed = stored(sized.withColumn("at", F.sum(F.col("size") + length).over(before) - length).where(
-        "at is not null").select("file", "line", "at", (F.col("at") + F.col("whole")).alias("next")), "candidates")
-    records = _reachable(placed.select("file", "at", "next")).withColumn("record", F.col("at"))
+    content = _header(value, "Content-Length").try_cast("long")
+    pieces = stored(lines.select(
+        "file", "block", F.monotonically_increasing_id().alias("line"), "hash", F.octet_length(value).alias("size"),
+        (length + head + 2 * len(GAP) + content).alias("whole")), "pieces")
+    before = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored(pieces.withColumn("at", F.sum(F.col("size") + length).over(before) - length).select(
+        "file", "hash", "at", (F.col("at") + F.col("whole")).alias("next")), "candidates")
+    records = _reachable(placed.where("at is not null").select("file", "at", "next")).withColumn("record", F.col("at"))
     upto = Window.partitionBy("file").orderBy("at")
-    owned = placed.join(records, ["file", "at"], "left").withColumn(
+    owned = stored(placed.join(records, ["file", "at"], "left").withColumn(
         "record", F.last("record", ignorenulls=True).over(upto)).withColumn(
-        "end", F.last(F.when(F.col("record") == F.col("at"), F.col("next")), ignorenulls=True).over(upto)).where(
-        "at < end")
-    parts = pieces.select("file", "line", "value").join(stored(owned, "owned"), ["file", "line"])
-    alone = parts.where("record = at and next = end").select("file", "record", "at", "value")
-    joined = stored(owned.groupBy("file", "record").count().where("count > 1").drop("count"), "joined")
-    split = parts.join(joined, ["file", "record"], "left_semi").groupBy("file", "record").agg(
+        "end", F.last(F.when(F.col("record") == F.col("at"), F.col("next")), ignorenulls=True).over(upto)).withColumn(
+        "alone", F.coalesce((F.col("record") == F.col("at")) & (
+            F.coalesce(F.lead("at").over(upto), F.col("end")) >= F.col("end")), F.lit(False))), "owned")
+    # Equal pieces can stand for each other, so a hash says enough about them.
+    mixed = small(stored(owned.where("not alone").select("file", "hash").distinct(), "mixed"), F.length("file"))
+    whole = lines.join(mixed, ["file", "hash"], "left_anti").select("file", "value")
+    texts = lines.join(mixed, ["file", "hash"]).groupBy("file", "hash").agg(F.first("value").alias("value"))
+    joined = owned.where("at < end").join(texts, ["file", "hash"]).groupBy("file", "record").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("at", "value")))["value"], MAGIC).alias("value"))
-    whole = alone.join(joined, ["file", "record"], "left_anti").select("file", "record", "value").unionByName(split)
+    whole = whole.unionByName(joined.select("file", "value"))
     header = F.length(F.substring_index("value", GAP, 1))
     page = lambda name: F.regexp_extract(_header(F.col("value"), name), r"urn:page:(-?\d+)", 1).try_cast("long")
     return whole.select(
-        "file", F.col("record").alias("at"), _header(F.col("value"), "WARC-Type").alias("record_type"),
+        "file", _header(F.col("value"), "WARC-Type").alias("record_type"),
         page("WARC-Record-ID").alias("page_id"), page("WARC-Refers-To").alias("refers_to"),
         _header(F.col("value"), "WARC-Target-URI").alias("url"),
         F.replace(_header(F.col("value"), "WARC-Payload-Digest"), F.lit("sha1:"), F.lit("")).alias("stated_digest"),
