@@ -4,8 +4,9 @@ Documents are sets of five-word shingles. In each of several independent trees,
 documents that share a node's chosen minwise token go to the same child; nodes
 keep branching until they are small, and small nodes are compared exhaustively
 on full sets. Nodes that branching no longer makes smaller are compared in small
-blocks: first around a few pivots, then across the components that are left. Similar documents share most minwise tokens, so they meet in at
-least one tree with a probability that grows with the number of trees.
+blocks: first around a few pivots, then across the components that are left.
+Similar documents share most minwise tokens, so they meet in at least one tree
+with a probability that grows with the number of trees.
 
 Two things keep large groups of copies cheap without losing links: documents
 with equal sets are one representative from the start, and a node whose members
@@ -35,6 +36,8 @@ PERCENT = 85
 BATCHES = (2, 6)
 TOKENS = 32
 SMALL_NODE = 1000
+# Different tokens that must fail to split a large node before it counts as crowded.
+TRIES = 4
 # Members of a node that stays large with which all others are compared first.
 PIVOTS = 8
 
@@ -82,6 +85,7 @@ def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray
         block = np.zeros((len(sets), 8192), dtype=np.float32)
         block[owner[lo:hi], column[lo:hi] - at] = 1
         common += block @ block.T
+    common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, True)
     first = np.arange(len(sets))
@@ -161,32 +165,38 @@ def _leaves(members: DataFrame, tokens: DataFrame, percent: int) -> tuple[DataFr
 
     A node that holds one component only is done. A large node follows one of
     its seeded token positions, now and then two, so that similar documents
-    stay together in about as many children as they had parents. A child that
-    keeps most of its parent would only be repeated by further branching; such
-    nodes are the second result.
+    stay together in about as many children as they had parents. No position is
+    used twice on a path. A node that keeps most of its members under several
+    positions in a row consists of copies, which further branching would only
+    repeat; such nodes are the second result.
     """
     leaves = crowded = None
-    members = members.withColumn("parent", F.lit(2**50))
+    members = members.withColumns({"parent": F.lit(2**50), "used": F.lit(0).cast("long"), "tries": F.lit(0)})
     while True:
         sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                             F.max("component").alias("high"))
         open_nodes = stored(sizes.where("low <> high").select("node", "n"), "nodes")
-        rows = stored(members.join(open_nodes, "node"), "members")
+        shrinks = 100 * F.col("n") < percent * F.col("parent")
+        rows = stored(members.join(open_nodes, "node").withColumn(
+            "tries", F.when(shrinks, 0).otherwise(F.col("tries") + 1)), "members")
         done = rows.where(F.col("n") <= SMALL_NODE).select("node", "id", "component")
         large = rows.where(F.col("n") > SMALL_NODE)
-        shrinks = 100 * F.col("n") < percent * F.col("parent")
-        stuck = large.where(~shrinks).select("node", "id", "component", "n")
+        ended = (F.col("tries") >= TRIES) | (F.bit_count("used") == TOKENS)
+        stuck = large.where(ended).select("node", "id", "component", "n")
         leaves = done if leaves is None else leaves.unionByName(done)
         crowded = stuck if crowded is None else crowded.unionByName(stuck)
-        large = large.where(shrinks)
+        large = large.where(~ended)
         if large.isEmpty():
             return leaves, crowded
         draw = F.pmod(F.xxhash64("node"), F.lit(100 * TOKENS * TOKENS))
-        first, second = (draw % TOKENS).cast("int"), (F.floor(draw / TOKENS) % TOKENS).cast("int")
-        paths = F.when(draw >= percent * TOKENS * TOKENS, F.array(first, second)).otherwise(F.array(first))
-        members = large.join(tokens, "id").withColumn("path", F.explode(F.array_distinct(paths))).select(
+        unused = F.filter(F.array(*[F.lit(k) for k in range(TOKENS)]), lambda k: F.getbit("used", k) == 0)
+        pick = lambda number: F.get("unused", (number % F.size("unused")).cast("int"))
+        first, second = pick(F.col("draw")), pick(F.floor(F.col("draw") / TOKENS))
+        paths = F.when(F.col("draw") >= percent * TOKENS * TOKENS, F.array(first, second)).otherwise(F.array(first))
+        members = large.withColumns({"draw": draw, "unused": unused}).withColumn("paths", F.array_distinct(paths)).join(
+            tokens, "id").withColumn("path", F.explode("paths")).select(
             F.xxhash64("node", "path", F.get("tokens", F.col("path"))).alias("node"), "id", "component",
-            F.col("n").alias("parent"))
+            F.col("n").alias("parent"), F.expr("used | shiftleft(1L, path)").alias("used"), "tries")
 
 
 def _around_pivots(crowded: DataFrame) -> DataFrame:
@@ -255,7 +265,8 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             _by_node(_select(percent), ["node", "id", "component"]), "node long, id long, component long"), "close")
         ids = stored(close.select("id").distinct(), "ids")
         sets = docs.join(small(ids), docs.doc_id == ids.id, "left_semi").mapInPandas(_sets, "id long, shingles binary")
-        links = stored(close.join(sets, "id").repartition("node").sortWithinPartitions("node").mapInPandas(
+        # Joined alike at every size, so that disk use grows in proportion.
+        links = stored(close.join(sets.hint("merge"), "id").repartition("node").sortWithinPartitions("node").mapInPandas(
             _by_node(_links(percent), ["a", "b"]), "a long, b long"), "links")
         joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
         return stored(found.join(joined, "component", "left").select(

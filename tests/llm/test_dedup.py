@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -116,3 +117,31 @@ def test_rows_without_an_id(spark):
                                  "doc_id long, text string")
     assert mark_copies(docs).count() == near_copies(docs).count() == cut_repeats(docs).count() == 4
     assert [r.doc_id for r in drop_copies(docs.limit(3)).collect()] == [3]
+
+
+def test_large_nodes_of_unrelated_documents_are_split(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 20)
+    rng = np.random.default_rng(4)
+    tokens, members = [], []
+    for node in range(300):
+        shared = int(rng.integers(2**31))
+        for k in range(25):
+            # All that a node's members have in common is the token that brought them there.
+            own = rng.integers(0, 2**31, near_dedup.TOKENS).tolist()
+            own[node % near_dedup.TOKENS] = shared
+            tokens.append((node * 100 + k, own))
+            members.append((node, node * 100 + k, node * 100 + k))
+    leaves, crowded = near_dedup._leaves(spark.createDataFrame(members, "node long, id long, component long"),
+                                         spark.createDataFrame(tokens, "id long, tokens array<int>"), 85)
+    assert crowded.isEmpty()
+
+
+def test_pairs_are_found_in_a_family_with_shared_text(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 20)
+    template, rows = prose(5, 300), []
+    for k in range(150):
+        text = f"{template} {prose(1000 + k, 200)}"
+        rows += [(2 * k, text), (2 * k + 1, f"{text} {prose(5000 + k, 20)}")]
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    groups = {r.doc_id: r.component_id for r in found.collect()}
+    assert sum(groups[2 * k] == groups[2 * k + 1] == 2 * k for k in range(150)) >= 149
