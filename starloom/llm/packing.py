@@ -14,27 +14,22 @@ packed as often as they occur.
 
 from __future__ import annotations
 
-import base64
-import os
 import random
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from starloom.llm.storage import documents, stored
+from starloom.llm.vocabularies import byte_level, vocabulary_file
 
 LENGTH = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.tiktoken"
-# The vocabulary's added token, which the rank file does not list.
-SPECIAL = {"<|endoftext|>": 50256}
 BLOCK = 2000
 # Token ids that a task gathers before it hands them on.
 HELD = 1 << 19
@@ -43,22 +38,9 @@ EPOCHS = 2
 GENERATIONS = 4
 POPULATION = 4
 
-# How byte-level BPE splits a text before it merges bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str):
-    import tiktoken
-
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-
 def encode(text: str | None, path: str) -> np.ndarray:
     """Token ids of a text; the name of a special token is that token."""
-    return np.array(_encoder(path).encode(text or "", allowed_special="all"), dtype="<u4")
+    return np.array(byte_level(path).encode(text or "", allowed_special="all"), dtype="<u4")
 
 
 def cut_lengths(n: int, length: int = LENGTH) -> list[int]:
@@ -68,14 +50,19 @@ def cut_lengths(n: int, length: int = LENGTH) -> list[int]:
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
-    """Pieces of every row of ``docs`` (doc_id, text) with their token ids: doc_id, piece, start, length, ids."""
+    """Pieces of every row of ``docs`` (doc_id, text) with their token ids.
+
+    Returns doc_id, piece, start, length, ids, and ids_crc32, the CRC-32 of the
+    ids as little-endian 32-bit numbers, by which readers can check them.
+    """
 
     def table(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
-        doc, piece, start, n = zip(*rows)
+        doc, piece, start, n, check = zip(*rows)
         ends = pa.array(np.cumsum([0, *n]), pa.int32())
         return pa.RecordBatch.from_arrays(
             [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(n, pa.int64()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))], ["doc_id", "piece", "start", "length", "ids"])
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))), pa.array(check, pa.int64())],
+            ["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +70,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
                 ids, start = np.append(encode(text.as_py(), tokenizer), np.uint32(end_id)).astype(np.int32), 0
                 for k, n in enumerate(cut_lengths(len(ids), length)):
-                    rows.append((doc.as_py(), k, start, n))
+                    rows.append((doc.as_py(), k, start, n, zlib.crc32(ids[start:start + n].astype("<u4").tobytes())))
                     start += n
                 held.append(ids)
                 size += len(ids)
@@ -94,7 +81,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_
                 yield table(rows, held)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        pieces, "doc_id long, piece int, start long, length long, ids array<int>")
+        pieces, "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long")
 
 
 class Packing:
@@ -206,7 +193,8 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, block: int = BLOCK) ->
     spread = placed.select((F.col("block") * (1 << 20) + F.col("bin")).alias("sequence_id"),
                            F.explode(F.arrays_zip(F.col("members"), ends.alias("offset"))).alias("m"))
     places = spread.select(F.col("m.members")["__row"].alias("__row"), "sequence_id", "m.offset")
-    packed = short.join(places, "__row").select(*columns, "sequence_id", "offset")
+    # Merged at every size, so that disk use grows in proportion.
+    packed = short.join(places.hint("merge"), "__row").select(*columns, "sequence_id", "offset")
     return full.unionByName(packed)
 
 
@@ -218,17 +206,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     ``tokenizer`` is a file of byte-level BPE ranks that every executor can read;
     by default the one in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = tokenizer or vocabulary_file(TOKENIZER)
     return pack_pieces(tokenised_pieces(docs, path, length), length)
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """CRC-32 of token ids as little-endian 32-bit numbers."""
-    return ids.map(lambda piece: zlib.crc32(np.asarray(piece, dtype="<u4").tobytes()))
-
-
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents; a checksum stands for the ids of each piece."""
+    """Pack all documents: the place, checksum and token ids of every piece."""
     return pack_documents(documents(spark, root)).select(
-        "doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
