@@ -101,5 +101,6 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     mixed = mix_sources(docs, **options).where("taken > 0").select(
         F.col("doc_id").alias("__id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__times"))
     times = stored(mixed.groupBy("__id").agg(F.max("__times").alias("__times")), "times")
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("__id")))
+    # Merged at every size, so that disk use grows in proportion.
+    taken = docs.join(times.hint("merge"), F.col("doc_id").eqNullSafe(F.col("__id")))
     return taken.withColumn("__times", F.explode(F.array_repeat(F.lit(1), F.col("__times")))).select(*docs.columns)
