@@ -96,21 +96,30 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     (conv_id, call_id, turn, content).
 
     ``schemas`` has a JSON schema for each tool name. Returns conv_id, depth,
-    turn, call_id, status (linked, no result, no call), fault (why the
-    arguments are invalid, else null) and json, the exchange in canonical form.
+    turn, call_id, status (linked, no result, no call, extra result), fault (why
+    the arguments are invalid, else null) and json, the exchange in canonical
+    form. A call is linked to its earliest result; each later one has a row of
+    its own. Results that agree in turn and content are one.
     """
     keys = ["conv_id", "call_id"]
-    first = results.groupBy(*keys).agg(F.min(F.struct("turn", "content")).alias("first")).select(
-        *keys, F.col("first.turn").alias("result_turn"), "first.content", F.lit(True).alias("answered"))
-    linked = calls.select(*keys, "turn", "name", "arguments", F.lit(True).alias("called")).join(
-        first, keys, "full").join(_depths(calls), keys, "left").na.fill(False, ["called", "answered"])
+    earliest = results.groupBy(*keys).agg(F.min(F.struct("turn", "content")).alias("first"))
+    first = earliest.select(*keys, F.col("first.turn").alias("result_turn"), "first.content",
+                            F.lit(True).alias("answered"))
+    of = earliest.select(F.col("conv_id").alias("of_conv"), F.col("call_id").alias("of_call"), "first")
+    later = results.select(*keys, "turn", "content").distinct().join(
+        of, F.col("conv_id").eqNullSafe(F.col("of_conv")) & F.col("call_id").eqNullSafe(F.col("of_call"))).where(
+        ~F.struct("turn", "content").eqNullSafe(F.col("first"))).select(
+        *keys, F.col("turn").alias("result_turn"), "content", F.lit(True).alias("answered"), F.lit(True).alias("extra"))
+    exchanges = calls.select(*keys, "turn", "name", "arguments", F.lit(True).alias("called")).join(
+        first, keys, "full").unionByName(later, allowMissingColumns=True)
+    linked = exchanges.join(_depths(calls), keys, "left").na.fill(False, ["called", "answered", "extra"])
 
     @F.pandas_udf("json string, fault string")
     def exchange(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([_exchange(r, schemas) for r in rows.astype(object).where(rows.notna(), None).itertuples()],
                             columns=["json", "fault"])
 
-    status = F.when(~F.col("called"), "no call").when(~F.col("answered"), "no result").otherwise("linked")
+    status = F.when(F.col("extra"), "extra result").when(~F.col("called"), "no call").when(~F.col("answered"), "no result").otherwise("linked")
     told = linked.withColumn("told", exchange(F.struct("call_id", "name", "arguments", "content", "called", "answered")))
     return told.select("conv_id", "depth", F.coalesce("turn", "result_turn").alias("turn"), "call_id",
                        status.alias("status"), "told.fault", "told.json")

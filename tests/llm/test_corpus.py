@@ -171,7 +171,11 @@ def test_tool_calls(spark):
     results = spark.createDataFrame([(1, "b", 3, "3"), (1, "b", 4, "late"), (1, "z", 1, "lost")],
                                     "conv_id long, call_id string, turn int, content string")
     schema = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}
-    found = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, schema).collect()}
+    rows = tool_calls.link_tool_calls(calls, results, schema).collect()
+    extra = [r for r in rows if r.status == "extra result"]
+    assert [(r.call_id, r.turn, r.depth, r.json) for r in extra] == [
+        ("b", 4, 1, '{"call":null,"result":{"content":"late","id":"b"}}')]
+    found = {r.call_id: r for r in rows if r not in extra}
     assert {k: (r.depth, r.status, r.fault) for k, r in found.items()} == {
         "a": (0, "no result", "arguments.x is not of type integer"), "b": (1, "linked", None),
         "c": (0, "no result", "unknown tool"), "d": (None, "no result", "arguments are not JSON"),
