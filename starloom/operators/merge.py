@@ -133,10 +133,11 @@ def surrogate_id(df: DataFrame, order: Sequence[str], start: int | Column = 1, n
     has one row per partition, so broadcasting it is always safe. Rows tied
     on the whole order take consecutive numbers in any order.
 
-    The partitioned rows are checkpointed (to the session's checkpoint
-    folder) before they are counted and numbered: the range boundaries come
-    from a sample, so the counts and the numbers must read one materialised
-    partitioning, also when a lost executor forces a recomputation.
+    Rows are checkpointed (to the session's checkpoint folder) twice. First
+    with their random tie keys, because a task that runs again may read its
+    rows in another order and would draw other keys. Then as partitioned: the
+    range boundaries come from a sample, so the counts and the numbers must
+    read one materialised partitioning.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -146,8 +147,8 @@ def surrogate_id(df: DataFrame, order: Sequence[str], start: int | Column = 1, n
     # billions); tied rows are interchangeable, so their numbers may come in
     # any order.
     keys = [F.asc_nulls_first(o) for o in order] + [F.col("__tie")]
-    placed = (df.withColumn("__tie", F.rand(17)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .drop("__tie").checkpoint(eager=True))
+    drawn = df.withColumn("__tie", F.rand(17)).checkpoint(eager=True)
+    placed = drawn.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("__tie").checkpoint(eager=True)
     ranged = (placed.withColumn("__mid", F.monotonically_increasing_id())
               .withColumn("__part", F.shiftright("__mid", _POSITION_BITS))
               .withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _POSITION_BITS)))
@@ -162,6 +163,19 @@ def surrogate_id(df: DataFrame, order: Sequence[str], start: int | Column = 1, n
     return out.drop("__mid", "__part", "__pos", "__offset")
 
 
+def position_in_key(df: DataFrame, key: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number the rows of each key from 1 in ``order``; rows with a null in their key are left out.
+
+    All rows are numbered together, in ranges of (key, order), and each key's
+    first number is taken off. Rows of one hot key thus lie in many ranges,
+    where a window per key would sort them in one task.
+    """
+    numbered = surrogate_id(df, [*key, *order], name="__number")
+    first = numbered.groupBy(*key).agg(F.min("__number").alias("__first"))
+    return (numbered.join(first, list(key))
+            .withColumn(name, F.col("__number") - F.col("__first") + 1).drop("__number", "__first"))
+
+
 def value_changes(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column) -> DataFrame:
     """Rows whose ``value`` differs from the previous row of the same key in
     ``order``, with the previous value as ``prev_value``.

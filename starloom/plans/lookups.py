@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.merge import pick_per_key, upsert_rows
+from starloom.operators.merge import pick_per_key, position_in_key, upsert_rows
 from starloom.operators.relational import key_lookup
 from starloom.session import checkpoint_root, scratch_path
 from starloom.sources.catalog import BUCKETS, ensure_namespace
@@ -161,15 +161,16 @@ def answer_requests(spark: SparkSession, namespace: str, requests: DataFrame) ->
     Each request is answered by the table its ``lookup`` names; ``position``
     numbers its rows from 1 in clustering order. Rows are numbered once per
     stored key, not per request, so requests that repeat a key cost only their
-    output. Requests with a null in their key, or for an unknown table, give no row.
+    output, and the rows of a hot key are numbered by many tasks. Requests with a null in their key, or for an unknown table, give no row.
     """
     answers = None
     for name, keys in REQUEST_KEYS.items():
         table = spark.table(f"{namespace}.{name}")
         asked = requests.filter(F.col("lookup") == name).select("request_id", *keys)
         wanted = table.join(asked.select(*keys).distinct(), list(keys), "left_semi")
-        order = Window.partitionBy(*keys).orderBy(*QUERY_TABLES[name][3])
-        numbered = wanted.withColumn("position", F.row_number().over(order))
+        order = [c for c in QUERY_TABLES[name][3] if c not in keys]
+        # A request for a full key has one row at most.
+        numbered = position_in_key(wanted, keys, order) if order else wanted.withColumn("position", F.lit(1))
         rows = asked.join(numbered, list(keys))
         own = set(table.columns) - set(keys)
         found = rows.select("request_id", "position", *[

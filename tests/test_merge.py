@@ -10,6 +10,7 @@ from starloom.operators.merge import (
     insert_ignore,
     upsert_columns,
     pick_per_key,
+    position_in_key,
     surrogate_id,
     upsert_rows,
     value_changes,
@@ -64,6 +65,14 @@ def test_surrogate_id_spreads_copies_over_partitions(spark):
     assert by_id[1] == 1 and by_id[402] == 9 and {by_id[i] for i in range(2, 402)} == {7}
 
 
+def test_positions_in_a_hot_key_come_from_many_partitions(spark):
+    rows = [("hot", i) for i in range(600)] + [(f"k{i % 7}", i) for i in range(100)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k string, i long").repartition(4)
+    got = {(r.k, r.i): r.position for r in position_in_key(df, ["k"], ["i"]).collect()}
+    assert got == {(k, i): sum(a == k and b <= i for a, b in rows) for k, i in rows if k}
+    assert position_in_key(df.where("i < 0"), ["k"], ["i"]).count() == 0
+
+
 def test_surrogate_id_numbers_in_order_without_gaps(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 10_000), i) for i in range(500)]
