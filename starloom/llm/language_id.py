@@ -118,7 +118,10 @@ def train(labelled: DataFrame) -> Model:
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """Add lang_pred, score (0 to 1) and ambiguous to ``docs``; reads only ``text``."""
+    """Add lang_pred, score (0 to 1) and ambiguous to ``docs``; reads only ``text``.
+
+    Columns of ``docs`` with these names are replaced.
+    """
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def guess(texts: pd.Series) -> pd.DataFrame:

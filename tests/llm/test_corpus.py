@@ -114,6 +114,8 @@ def test_languages(spark, nothing):
     odd = [(0, None, "und"), (1, "", "und"), (2, "12 + 3", "und")]
     found = language_id.predict(spark.createDataFrame(fresh + odd, "doc_id long, text string, lang string"), model)
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in found.collect())
+    again = language_id.predict(spark.createDataFrame([("12", "old")], "text string, lang_pred string"), model)
+    assert [r.lang_pred for r in again.collect()] == ["und"]
     assert language_id.train(nothing).predict("text") == ("und", 0.0, False)
 
 
@@ -143,6 +145,25 @@ def test_personal_data(spark, nothing):
     assert pii.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_in_familiar_surroundings(spark):
+    # Invented numbers and addresses, most in the strict form; dates and sums have surroundings of their own.
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("123456789", k=n))
+    texts, wanted = [], {}
+    for i in range(400):
+        phone, name = f"({digits(3)}) {digits(3)}-{digits(4)}", prose(i, 1)
+        if i % 5:
+            texts.append(f"please call +1 {phone} today or write to {name}@mail.example.com soon")
+        else:
+            texts.append(f"please call {phone} today or write to {name}(at)mail(dot)example(dot)com soon")
+            wanted[i] = {phone, f"{name}(at)mail(dot)example(dot)com"}
+        texts[-1] += f" and the order of 2018-{digits(2)}-{digits(2)} {digits(2)} has number {digits(3)} {digits(3)}-{digits(4)} in all"
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, base string, Added int")
+    found = pii.find_personal_data(docs)
+    assert found.columns == ["doc_id", "text", "base", "added"]
+    assert {r.doc_id: {r.text[s:e] for s, _, e in r.added} for r in found.collect() if r.added} == wanted
+
+
 def test_archives_survive_magic_in_payloads(spark, tmp_path):
     html = ["x WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", "WARC/1.0\r\n", "", "plain", "é\r\n\r\n", None,
             "WARC/1.0\r\nContent-Length: 0\r\n\r\n\r\n\r\nWARC/1.0\r\nContent-Length: 5\r\n\r\n"] * 9
