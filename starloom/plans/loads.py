@@ -22,10 +22,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.scalar import epoch_ms_to_timestamp
 from starloom.operators.merge import new_rows, surrogate_id
 from starloom.operators.quality import (
     TableRules,
@@ -62,9 +64,10 @@ from starloom.sources.files import (
     stage_json_auto,
     stage_json_mapped,
 )
+from starloom.sources.key_index import KEY_TABLES, record_appends
 from starloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA
 from starloom.sources.sinks import write_jdbc, write_partitioned
-from starloom.sources.tables import LISTEN_LOG, SONG_CATALOG, read_table
+from starloom.sources.tables import LISTEN_LOG, LOG_FILE_ARRIVALS, SONG_CATALOG, read_table
 
 # ------------------------------------------------------------ table layouts
 
@@ -279,9 +282,12 @@ def stored_rows(tables: Mapping[str, DataFrame], ddl: str) -> DataFrame:
 # ------------------------------------------------------- warehouse load
 
 def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, location: str,
-                        reset: bool = True) -> DataFrame:
+                        reset: bool = True, run: str | None = None) -> DataFrame:
     """Stage both sources, then append the five warehouse tables; returns
-    the songplays table. Without ``reset`` a second run appends again."""
+    the songplays table. Without ``reset`` a second run appends again.
+
+    A load that is given the name of its ``run`` also reports, in the table
+    ``append_report``, how many of its keys earlier runs had appended."""
     use_job_settings(spark)
     if reset:
         ensure_namespace(spark, namespace, location, reset=True)
@@ -307,10 +313,36 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, log: DataFrame,
         "users": star.dim_users_distinct(staged),
         "time": star.dim_time_events(staged, "sunday0"),
     }
-    _run_together(lambda n: load_append(spark, appends[n], namespace, WAREHOUSE_TABLES[n]), list(appends))
+    steps = {n: partial(load_append, spark, df, namespace, WAREHOUSE_TABLES[n]) for n, df in appends.items()}
+    if run is not None:
+        _prepare(spark, namespace, location, KEY_TABLES, False)
+        # A fact's id is always new: its other columns tell whether it came before.
+        keys = {n: star.FACT_COLUMNS if n == "songplays" else [WAREHOUSE_TABLES[n].key] for n in appends}
+        steps["keys"] = partial(record_appends, spark, namespace, run, {n: (appends[n], keys[n]) for n in appends})
+    _run_together(lambda n: steps[n](), list(steps))
     return spark.table(fact_t)
 
 
+def append_warehouse_daily(spark: SparkSession, catalog: DataFrame, log: DataFrame, arrivals: DataFrame,
+                           namespace: str, location: str) -> DataFrame:
+    """One warehouse load per UTC date on which log files landed, in order, over
+    the rows of those files and the whole catalogue; returns ``append_report``.
+
+    The log is dealt to its runs in one pass, so each load reads only its own
+    rows. Files without a landing time are not loaded.
+    """
+    use_job_settings(spark)
+    landed = arrivals.where(F.col("landed_at").isNotNull()).select(
+        "source_file", F.to_date(epoch_ms_to_timestamp("landed_at")).cast("string").alias("run"))
+    dealt = log.join(landed, "source_file")
+    path = scratch_path(spark, "log-by-run")
+    dealt.hint("rebalance", "run").write.partitionBy("run").parquet(path)
+    for run in sorted(r.run for r in landed.select("run").distinct().collect()):
+        rows = spark.read.schema(dealt.schema).parquet(path).where(F.col("run") == run)
+        load_star_warehouse(spark, catalog, rows, namespace, location, reset=False, run=run)
+    return spark.table(_t(namespace, "append_report"))
+
+
 # Column-to-field paths for bulk-loading log JSON into the staging table.
 LOG_JSON_PATHS = {name: f"$.{name}" for name in (f.name for f in LOG_SCHEMA.fields)}
 
@@ -529,6 +561,15 @@ def star_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
                                scratch_path(spark, "warehouse-star"), reset=True)
 
 
+def warehouse_append_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Daily warehouse loads as log files land: rows, keys and repeated keys
+    that each run appended to each table."""
+    catalog, log = _inputs(spark, root)
+    report = append_warehouse_daily(spark, catalog, log, read_table(spark, root, LOG_FILE_ARRIVALS),
+                                    _namespace("daily_warehouse"), scratch_path(spark, "daily-warehouse"))
+    return report.select(F.col("run").cast("date").alias("run_date"), "table_name", "appended", "keys", "known_keys")
+
+
 def star_lake_build(spark: SparkSession, root: str) -> DataFrame:
     """Lake build into a fresh folder; returns the songplays dataset."""
     catalog, log = _inputs(spark, root)
