@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.quality import conflicting_ids
 from starloom.operators.relational import profile_columns, union_all
-from starloom.plans import activity, history, lookups, star, tweets
+from starloom.plans import activity, history, lookups, masters, star, tweets
 from starloom.plans.staging import stage_events as _stage_events
 from starloom.sources.tables import (
     EVENT_CSV_LINES,
@@ -85,6 +85,11 @@ def dim_users_current(spark: SparkSession, root: str) -> DataFrame:
     return star.dim_users_current(_staged(spark, root))
 
 
+def song_master_ids(spark: SparkSession, root: str) -> DataFrame:
+    """One master id for all catalogue ids of the same song."""
+    return masters.song_master_ids(_catalog(spark, root))
+
+
 def dim_users_history(spark: SparkSession, root: str) -> DataFrame:
     """Users dimension with history: one row per period of unchanged names, gender and level."""
     return history.dim_users_history(_log(spark, root))
