@@ -27,9 +27,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
 from starloom.llm.shingles import shingle_hashes
 from starloom.llm.storage import documents, small, stored
+from starloom.operators.graph import linked_groups
 
 PERCENT = 85
 # Trees grown together; components found by one batch spare the next its work.
@@ -268,7 +268,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         # Joined alike at every size, so that disk use grows in proportion.
         links = stored(close.join(sets.hint("merge"), "id").repartition("node").sortWithinPartitions("node").mapInPandas(
             _by_node(_links(percent), ["a", "b"]), "a long, b long"), "links")
-        joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
+        joined = linked_groups(links).select(F.col("key").alias("component"), F.col("group").alias("to"))
         return stored(found.join(joined, "component", "left").select(
             "id", F.coalesce("to", "component").alias("component")), "components")
 

@@ -145,3 +145,13 @@ def test_pairs_are_found_in_a_family_with_shared_text(spark, monkeypatch):
     found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
     groups = {r.doc_id: r.component_id for r in found.collect()}
     assert sum(groups[2 * k] == groups[2 * k + 1] == 2 * k for k in range(150)) >= 149
+
+
+def test_a_long_chain_of_revisions_is_one_group(spark):
+    # Each revision drops the first 8 of its 200 words and adds 8; distant revisions share nothing.
+    words = prose(77, 1400).split()
+    ids = np.random.default_rng(3).permutation(150)
+    rows = [(int(i), " ".join(words[8 * n:8 * n + 200])) for n, i in enumerate(ids)]
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert [r.doc_id for r in found if r.kept] == [0]
