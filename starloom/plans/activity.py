@@ -122,7 +122,7 @@ def page_counts_by_level(log: DataFrame) -> DataFrame:
 
 def plays_by_hour(log: DataFrame) -> DataFrame:
     """Distinct play events per UTC hour of day."""
-    return (distinct_plays(log.filter(F.col("ts").isNotNull()))
+    return (distinct_plays(log.filter(F.col("ts").isNotNull()), "ts")
             .groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("plays")))
 
