@@ -258,7 +258,7 @@ def artist_catalog_sizes(catalog: DataFrame) -> DataFrame:
 def paid_share_by_hour(log: DataFrame) -> DataFrame:
     """Distinct play events per UTC hour of day, how many were at the paid
     level, and that share."""
-    plays_ = distinct_plays(log.filter(F.col("ts").isNotNull()))
+    plays_ = distinct_plays(log.filter(F.col("ts").isNotNull()), "ts", "level")
     counts = (plays_.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays")))
     return counts.withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
