@@ -138,7 +138,7 @@ def weekday_plays(log: DataFrame) -> DataFrame:
 
 def top_listeners(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` listeners with the most distinct plays, ties by user id."""
-    counts = (distinct_plays(identified(log))
+    counts = (distinct_plays(identified(log), "userId")
               .groupBy(text_to_bigint("userId").alias("user_id"))
               .agg(F.count(F.lit(1)).alias("plays")))
     return top_k(counts, [F.desc("plays"), F.asc_nulls_last("user_id")], k).select("rank", "user_id", "plays")
