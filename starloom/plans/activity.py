@@ -129,7 +129,7 @@ def plays_by_hour(log: DataFrame) -> DataFrame:
 
 def weekday_plays(log: DataFrame) -> DataFrame:
     """Distinct play events per UTC weekday, Sunday=1 to Saturday=7."""
-    counts = (distinct_plays(log.filter(F.col("ts").isNotNull()))
+    counts = (distinct_plays(log.filter(F.col("ts").isNotNull()), "ts")
               .groupBy(F.dayofweek(epoch_ms_to_timestamp("ts")).alias("weekday"))
               .agg(F.count(F.lit(1)).alias("plays")))
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
