@@ -61,7 +61,7 @@ def play_load_reconciliation(log: DataFrame, catalog: DataFrame) -> DataFrame:
     matched = F.col("song_id").isNotNull()
     counted = {
         "logged": plays(staged),
-        "distinct_events": stage_events(distinct_plays(log)),
+        "distinct_events": distinct_plays(log, "ts").select(epoch_ms_to_timestamp("ts").alias("start_time")),
         "upsert_matched": by_id.where(matched).withColumn("start_time", epoch_ms_to_timestamp("start_time")),
         "warehouse_rows": star.fact_plays_matched(staged, catalog, all_events=True),
         "lake_rows": star.fact_plays_matched(staged, catalog),
