@@ -117,7 +117,7 @@ def late_events(log: DataFrame) -> DataFrame:
 
 def page_counts_by_level(log: DataFrame) -> DataFrame:
     """Distinct events per (page, level)."""
-    return distinct_events(log).groupBy("page", "level").agg(F.count(F.lit(1)).alias("events"))
+    return distinct_events(log, "page", "level").groupBy("page", "level").agg(F.count(F.lit(1)).alias("events"))
 
 
 def plays_by_hour(log: DataFrame) -> DataFrame:
