@@ -66,7 +66,8 @@ def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS,
     uses hourly (listener, hour) buckets instead: one shuffle and no
     checkpoint fewer, but one listener-hour stays in one task.
     """
-    events = (distinct_events(identified(log).filter(F.col("level").isNotNull()))
+    events = (distinct_events(identified(log).filter(F.col("level").isNotNull()), "userId", "ts", "sessionId",
+                              "itemInSession", "level")
               .select(text_to_bigint("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "level"))
     order = ["ts", "sessionId", "itemInSession", "level"]
     if split_listeners:
