@@ -20,7 +20,7 @@ from starloom.functions.scalar import (
 )
 from starloom.operators.merge import value_changes, value_changes_split
 from starloom.operators.relational import top_k
-from starloom.plans.staging import PLAY_PAGE, distinct_events, distinct_plays, identified
+from starloom.plans.staging import PLAY_PAGE, distinct_events, distinct_plays, event_digest, identified
 from starloom.plans.star import dim_artists_first, dim_users_current
 
 # Relative standard deviation asked of the approximate distinct count; the
@@ -98,13 +98,14 @@ def duplicate_events(log: DataFrame) -> DataFrame:
     Rows are first counted per (event, file), so each event's files are a
     plain count in the second aggregation. Both aggregate map-side before
     shuffling, so a group of copies collapses in each task however large it is.
+    Events are told apart by the digest of their row, so rows stay short.
     """
-    cols = [c for c in log.columns if c != "source_file"]
-    per_file = log.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
-    groups = per_file.groupBy(*cols).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
+    shown = ["ts", "sessionId", "itemInSession", "userId", "page", "song"]
+    per_file = (log.select(event_digest(log).alias("event"), *shown, "source_file")
+                .groupBy("event", *shown, "source_file").agg(F.count(F.lit(1)).alias("n")))
+    groups = per_file.groupBy("event", *shown).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
     return (groups.filter(F.col("copies") > 1)
-            .select("ts", "sessionId", "itemInSession", "userId", "page", "song",
-                    F.col("copies").cast("bigint"), F.col("files").cast("bigint")))
+            .select(*shown, F.col("copies").cast("bigint"), F.col("files").cast("bigint")))
 
 
 def late_events(log: DataFrame) -> DataFrame:
