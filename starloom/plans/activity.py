@@ -81,7 +81,7 @@ def user_level_changes(log: DataFrame, bucket_ms: int = LEVEL_CHANGE_BUCKET_MS,
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per (listener, session): span, distinct events, plays and
     distinct (song, artist) pairs played."""
-    events = distinct_events(identified(log))
+    events = distinct_events(identified(log), "userId", "sessionId", "ts", "page", "song", "artist")
     is_play = F.col("page") == PLAY_PAGE
     pair = F.when(is_play & F.col("song").isNotNull(), F.struct("song", "artist"))
     return (events.groupBy(text_to_bigint("userId").alias("user_id"), F.col("sessionId").alias("session_id"))
@@ -154,7 +154,7 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     catalogue, so a play never fans out.
     """
     # Counted first, so that the joins meet one row per key however often a song is played.
-    events = distinct_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
+    events = distinct_plays(log, "song", "artist", "length").groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
     exact = (catalog.select(F.col("title").alias("e_title"), F.col("artist_name").alias("e_artist"),
                             F.col("duration").alias("e_duration"))
              .distinct().withColumn("e_hit", F.lit(True)))
