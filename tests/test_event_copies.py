@@ -27,7 +27,9 @@ def test_only_rows_equal_in_every_column_are_copies(spark):
     assert distinct_events(log).count() == 5
 
 
-@pytest.mark.parametrize("report", [activity.plays_by_hour, activity.paid_share_by_hour, activity.top_listeners, activity.weekday_plays, activity.page_counts_by_level, activity.duplicate_events])
+@pytest.mark.parametrize("report", [
+    activity.plays_by_hour, activity.weekday_plays, activity.top_listeners, activity.paid_share_by_hour,
+    activity.page_counts_by_level, activity.session_summary, activity.duplicate_events])
 def test_reports_do_not_shuffle_whole_rows(spark, report):
     plan = report(log_of(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
