@@ -65,6 +65,18 @@ def test_surrogate_id_spreads_copies_over_partitions(spark):
     assert by_id[1] == 1 and by_id[402] == 9 and {by_id[i] for i in range(2, 402)} == {7}
 
 
+def test_rows_without_ties_are_numbered_over_one_checkpoint(spark, monkeypatch):
+    stored = []
+    frames = type(spark.range(1))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda df, eager=True: stored.append(1) or checkpoint(df, eager))
+    rows = [(5, i) for i in range(300)] + [(None, None), (5, None)]
+    out = surrogate_id(spark.createDataFrame(rows, "t long, i long").repartition(4), ["t", "i"], 0, partitions=8, ties=False)
+    first = sorted(rows, key=lambda r: [(v is not None, v or 0) for v in r])
+    assert [(r.t, r.i) for r in sorted(out.collect(), key=lambda r: r.id)] == first
+    assert len(stored) == 1
+
+
 def test_positions_in_a_hot_key_come_from_many_partitions(spark):
     rows = [("hot", i) for i in range(600)] + [(f"k{i % 7}", i) for i in range(100)] + [(None, 1)]
     df = spark.createDataFrame(rows, "k string, i long").repartition(4)
